@@ -59,9 +59,10 @@ def new_run_root(spark: SparkSession, job: str) -> str:
 class TableStore:
     """Tables addressed by name, read at their newest committed version."""
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None, base: str | None = None):
+        """``root`` is where versions are written; None makes a read-only store over ``base``."""
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if root else None
         self.base = base.rstrip("/") if base else None
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -85,6 +86,8 @@ class TableStore:
 
     # -- versions ------------------------------------------------------------
     def versions(self, name: str) -> list[Version]:
+        if self.root is None:
+            return []
         out = []
         for child in self._children(f"{self.root}/{name}"):
             m = _VERSION.match(child)
@@ -122,6 +125,8 @@ class TableStore:
         The folder name is never reused, so a retried or concurrent failed
         attempt cannot clobber a committed version.
         """
+        if self.root is None:
+            raise RuntimeError("this table store is read-only")
         if tag is not None and not re.fullmatch(r"[A-Za-z0-9_\-]+", tag):
             raise ValueError(f"bad version tag {tag!r}")
         existing = self.versions(name)
