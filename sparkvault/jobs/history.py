@@ -103,12 +103,16 @@ def satellite_version_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction link with its account and merchant business keys and its live status."""
+    """Each transaction link with its account and merchant business keys and its live status.
+
+    The link row used is the earliest loaded, then least merchant key, then
+    least account key (NULLs last), so repeated links give one answer.
+    """
     link = read_table(spark, data_dir, "txn_link").where(F.col("kh_wallet_transaction_detail").isNotNull())
     first = least_per_key(
         link.select("kh_wallet_transaction_detail", "ad_load_ts", "kh_merchant", "kh_wallet_account"),
         ["kh_wallet_transaction_detail"],
-        ["ad_load_ts", "kh_merchant"],
+        ["ad_load_ts", "kh_merchant", "kh_wallet_account"],
     )
     accounts = read_table(spark, data_dir, "account_hub").groupBy("kh_wallet_account").agg(
         F.min("account_number").alias("account_number")
@@ -264,7 +268,7 @@ LINK_VERSION_NUMBERS_SQL = """SELECT s.kh_wallet_transaction_detail, s.ad_load_t
 FROM txn_link_sat s WHERE s.kh_wallet_transaction_detail IS NOT NULL"""
 
 TRANSACTION_BRIDGE_SQL = """WITH f AS (
-  SELECT *, row_number() OVER (PARTITION BY kh_wallet_transaction_detail ORDER BY ad_load_ts, kh_merchant NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY kh_wallet_transaction_detail ORDER BY ad_load_ts, kh_merchant NULLS LAST, kh_wallet_account NULLS LAST) AS rn
   FROM txn_link WHERE kh_wallet_transaction_detail IS NOT NULL),
 live AS (
   SELECT *, row_number() OVER (PARTITION BY kh_wallet_transaction_detail ORDER BY ad_load_ts DESC, ah_checksum DESC NULLS LAST) AS rn

@@ -26,7 +26,7 @@ def _convert(col: Column, source_type: DataType, target_type: DataType, name: st
     if source_type == target_type:
         return col
     if _atomic(source_type) and _atomic(target_type):
-        converted = F.try_cast(col, target_type)
+        converted = col.try_cast(target_type)
         return F.when(
             col.isNotNull() & converted.isNull(),
             F.raise_error(F.lit(f"value of column {name} does not fit type {target_type.simpleString()}")),
