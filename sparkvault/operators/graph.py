@@ -18,6 +18,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkvault.plans.store import shared_root
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    return df.checkpoint()
+
 
 def connected_components(
     edges: DataFrame,
@@ -30,14 +36,18 @@ def connected_components(
 
     ``edges`` holds one row per edge; NULL ends are dropped, self-loops keep
     their node.  Node ids may be any orderable type (a struct, for typed nodes).
+    ``cut_lineage`` defaults to a reliable checkpoint in the session's
+    checkpoint directory.
     """
+    if cut_lineage is None:
+        # Each round reads the labels twice, so an uncut plan doubles per round.
+        shared_root(edges.sparkSession)
+        cut_lineage = _checkpoint
     ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
     both = ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = both.where(F.col("a") != F.col("b")).distinct()
-    if cut_lineage is not None:
-        links = cut_lineage(links)
+    links = cut_lineage(both.where(F.col("a") != F.col("b")).distinct())
     labels = both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id"))
 
     for _ in range(max_rounds):
@@ -49,8 +59,7 @@ def connected_components(
         jumped = lowest.join(parent, lowest["label"] == parent["_sv_pid"], "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_sv_plabel"), F.col("label"))).alias("label")
         )
-        if cut_lineage is not None:
-            jumped = cut_lineage(jumped)
+        jumped = cut_lineage(jumped)
         changed = (
             jumped.join(labels.select("id", F.col("label").alias("_sv_old")), "id")
             .where(F.col("label") != F.col("_sv_old"))
