@@ -284,10 +284,13 @@ LINK_SNAPSHOT_AS_OF_SQL = f"""SELECT kh_wallet_transaction_detail, ad_load_ts, t
   SELECT *, row_number() OVER (PARTITION BY kh_wallet_transaction_detail ORDER BY ad_load_ts DESC, ah_checksum DESC NULLS LAST) AS rn
   FROM txn_link_sat WHERE kh_wallet_transaction_detail IS NOT NULL AND ad_load_ts <= TIMESTAMPTZ '{LINK_AS_OF}+00') WHERE rn = 1"""
 
-HUB_FIRST_SEEN_SQL = """SELECT kh_merchant, min(ad_load_ts) AS first_load_ts,
-  arg_min(ai_src_system, (ad_load_ts, ai_src_system IS NULL, ai_src_system)) AS first_system,
-  CAST(count(DISTINCT ai_src_system) AS BIGINT) AS n_systems
-FROM merchant_hub WHERE kh_merchant IS NOT NULL GROUP BY kh_merchant"""
+HUB_FIRST_SEEN_SQL = """WITH f AS (
+  SELECT kh_merchant, ad_load_ts, ai_src_system,
+    row_number() OVER (PARTITION BY kh_merchant ORDER BY ad_load_ts, ai_src_system NULLS LAST) AS rn
+  FROM merchant_hub WHERE kh_merchant IS NOT NULL)
+SELECT f.kh_merchant, f.ad_load_ts AS first_load_ts, f.ai_src_system AS first_system,
+  (SELECT CAST(count(DISTINCT h.ai_src_system) AS BIGINT) FROM merchant_hub h WHERE h.kh_merchant = f.kh_merchant) AS n_systems
+FROM f WHERE rn = 1"""
 
 MULTI_SYSTEM_ACCOUNTS_SQL = """SELECT kh_wallet_account, list_sort(list(DISTINCT ai_src_system) FILTER (WHERE ai_src_system IS NOT NULL)) AS systems,
   CAST(count(*) AS BIGINT) AS n_rows
