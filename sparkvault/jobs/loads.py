@@ -48,7 +48,7 @@ def run_load(spark: SparkSession, data_dir: str, spec: LoadSpec, job: str, **opt
     """Load ``spec`` into a fresh run folder; return the written table and its counts."""
     store = TableStore.for_run(spark, job, base=data_dir)
     result = load_table(spark, spec, store, **options)
-    return spark.read.parquet(result.path), result
+    return store.read(spec.target_table), result
 
 
 def merchant_hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +227,7 @@ def run_load(spark: SparkSession, data_dir: str, spec: LoadSpec, job: str, **opt
     """Load ``spec`` into a fresh run folder; return the written table and its counts."""
     store = TableStore.for_run(spark, job, base=data_dir)
     result = load_table(spark, spec, store, **options)
-    return spark.read.parquet(result.path), result
+    return store.read(spec.target_table), result
 
 
 def merchant_hub_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sparkvault.model import ControlColumns, LoadSpec, TableType
 from sparkvault.operators.align import align
-from sparkvault.operators.audit import observe_counts
+from sparkvault.operators.audit import ACTION, INSERT, observe_counts
 from sparkvault.operators.insert_only import insert_only_load
 from sparkvault.operators.versioned import versioned_load
 from sparkvault.plans.store import TableStore
@@ -104,8 +105,10 @@ def load_table(
     """Load ``spec`` against the store's current state and write the target's next version.
 
     A missing source is an error.  A missing target is a first load: it is
-    treated as empty, with ``columns`` (default: the source's columns).  The
-    counts are observed during the write, so the load is a single Spark job.
+    treated as empty, with ``columns`` (default: the source's columns).  Hubs
+    and links append only their inserted rows; satellites write their whole
+    next version.  The counts are observed during the write, so the load is a
+    single Spark job.  ``path`` of the result is the folder written.
     """
     source = store.read(spec.source_table)
     if source is None:
@@ -114,8 +117,14 @@ def load_table(
     if target is None:
         target = empty_target(spark, source, spec, columns)
     tagged = plan_load(target, source, spec, controls, column_map)
+    if spec.table_type.insert_only:
+        # Target rows never change, so only the inserted rows are written.
+        tagged = tagged.where(F.col(ACTION) == INSERT)
     table, observation = observe_counts(tagged, f"load-{uuid.uuid4().hex[:8]}")
-    path = store.write(spec.target_table, table, tag)
+    if spec.table_type.insert_only:
+        path = store.append(spec.target_table, table, tag)
+    else:
+        path = store.write(spec.target_table, table, tag)
     counts = observation.get
     return LoadResult(
         spec.target_table, spec.table_type.value, int(counts["inserted"]), int(counts["closed"]), path

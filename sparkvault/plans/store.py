@@ -1,11 +1,14 @@
-"""A folder of vault tables that are replaced version by version.
-
-Spark cannot update Parquet in place, so every load writes the target's next
-version into a new folder ``<root>/<table>/v000007[.tag]``.  A version counts
-only once Spark's commit has written its ``_SUCCESS`` marker, so a load that
-fails part-way leaves the previous version in force and a reader never sees
-half a table.  Tables not yet written here are read from an optional,
-read-only base folder of ``<table>.parquet`` files (the vault as delivered).
+"""A folder of vault tables that change version by version.
+
+Spark cannot update Parquet in place.  A load that rewrites rows (a satellite
+closing versions) writes the target's whole next version into a new folder
+``<root>/<table>/v000007[.tag]``; a load that only adds rows (a hub or link)
+writes just those rows into ``<root>/<table>/a000008[.tag]``.  The table is the
+newest whole version (or the read-only base) plus every later added folder,
+read as one scan.  A folder counts only once Spark's commit has written its
+``_SUCCESS`` marker, so a load that fails part-way changes nothing and a
+reader never sees half a load.  Tables not yet written here are read from an
+optional, read-only base folder of ``<table>.parquet`` files.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{6})(?:\.([A-Za-z0-9_\-]+))?$")
+_VERSION = re.compile(r"^([va])(\d{6})(?:\.([A-Za-z0-9_\-]+))?$")
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,7 @@ class Version:
     path: str
     tag: str | None
     committed: bool
+    added: bool = False
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -93,13 +97,26 @@ class TableStore:
             m = _VERSION.match(child)
             if m:
                 path = f"{self.root}/{name}/{child}"
-                out.append(Version(int(m.group(1)), path, m.group(2), self._exists(f"{path}/_SUCCESS")))
+                out.append(
+                    Version(int(m.group(2)), path, m.group(3), self._exists(f"{path}/_SUCCESS"), m.group(1) == "a")
+                )
         return sorted(out, key=lambda v: v.number)
 
     def current_version(self, name: str) -> Version | None:
+        """The newest committed folder of either kind."""
         committed = [v for v in self.versions(name) if v.committed]
         return committed[-1] if committed else None
 
+    def locations(self, name: str) -> list[str]:
+        """Folders (or the base file) that together hold the table now."""
+        committed = [v for v in self.versions(name) if v.committed]
+        whole = [v for v in committed if not v.added]
+        if whole:
+            start = whole[-1]
+            return [start.path] + [v.path for v in committed if v.added and v.number > start.number]
+        base = self.base_location(name)
+        return ([base] if base else []) + [v.path for v in committed if v.added]
+
     def base_location(self, name: str) -> str | None:
         if self.base is None:
             return None
@@ -108,30 +125,36 @@ class TableStore:
                 return candidate
         return None
 
-    def location(self, name: str) -> str | None:
-        version = self.current_version(name)
-        return version.path if version else self.base_location(name)
-
     def exists(self, name: str) -> bool:
-        return self.location(name) is not None
+        return bool(self.locations(name))
 
     def read(self, name: str) -> DataFrame | None:
-        path = self.location(name)
-        return self.spark.read.parquet(path) if path else None
+        paths = self.locations(name)
+        if not paths:
+            return None
+        first = self.spark.read.parquet(paths[0])
+        if len(paths) == 1:
+            return first
+        return self.spark.read.schema(first.schema).parquet(*paths)
 
     def write(self, name: str, df: DataFrame, tag: str | None = None) -> str:
-        """Write ``df`` as the next version of ``name``; return its folder.
+        """Write ``df`` as the whole next version of ``name``; return its folder."""
+        return self._write(name, df, tag, "v")
+
+    def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:
+        """Add the rows of ``df`` to ``name`` as a new folder; return it."""
+        return self._write(name, df, tag, "a")
 
-        The folder name is never reused, so a retried or concurrent failed
-        attempt cannot clobber a committed version.
-        """
+    def _write(self, name: str, df: DataFrame, tag: str | None, kind: str) -> str:
+        """The folder name is never reused, so a retried or concurrent failed
+        attempt cannot clobber a committed one."""
         if self.root is None:
             raise RuntimeError("this table store is read-only")
         if tag is not None and not re.fullmatch(r"[A-Za-z0-9_\-]+", tag):
             raise ValueError(f"bad version tag {tag!r}")
         existing = self.versions(name)
         number = existing[-1].number + 1 if existing else 1
-        folder = f"v{number:06d}" + (f".{tag}" if tag else "")
+        folder = f"{kind}{number:06d}" + (f".{tag}" if tag else "")
         path = f"{self.root}/{name}/{folder}"
         df.write.mode("errorifexists").parquet(path)
         return path

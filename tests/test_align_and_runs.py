@@ -157,3 +157,19 @@ def test_written_table_reads_back_with_same_schema(spark, sf0001):
     assert table.schema == original.schema
     assert table.count() == original.count() + result.inserted
     assert typed_table_load(spark, sf0001).first().table_type == "sat"
+
+
+def test_hub_loads_append_only_their_inserts(spark):
+    root = _scratch()
+    _tables(spark, root)
+    store = TableStore(spark, f"{root}/out", base=root)
+    spec = LoadSpec("hub_stage", "kh", "hub", "kh", TableType.HUB, 1)
+    first = load_table(spark, spec, store, tag="one")
+    assert spark.read.parquet(first.path).count() == first.inserted == 2
+    second = load_table(spark, spec, store, tag="two")
+    assert second.inserted == 1  # only the NULL key goes in again
+    assert store.read("hub").count() == 2 + 2 + 1
+    assert [v.added for v in store.versions("hub")] == [True, True]
+    # A whole version written later replaces everything before it.
+    store.write("hub", store.read("hub").where("kh IS NOT NULL"))
+    assert store.read("hub").count() == 3
