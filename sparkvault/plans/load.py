@@ -108,7 +108,9 @@ def load_table(
     treated as empty, with ``columns`` (default: the source's columns).  Hubs
     and links append only their inserted rows; satellites write their whole
     next version.  The counts are observed during the write, so the load is a
-    single Spark job.  ``path`` of the result is the folder written.
+    single Spark job.  Satellites are written as current rows plus new history
+    rows, so the next load reads and rewrites only the current rows.  ``path``
+    of the result is the folder written.
     """
     source = store.read(spec.source_table)
     if source is None:
@@ -116,6 +118,12 @@ def load_table(
     target = store.read(spec.target_table)
     if target is None:
         target = empty_target(spark, source, spec, columns)
+    elif spec.table_type.versioned:
+        # A satellite kept split is judged on its current slice alone; its
+        # history never changes, so it is neither read nor rewritten.
+        current = store.read_current(spec.target_table, target.schema)
+        if current is not None:
+            target = current
     tagged = plan_load(target, source, spec, controls, column_map)
     if spec.table_type.insert_only:
         # Target rows never change, so only the inserted rows are written.
@@ -124,7 +132,7 @@ def load_table(
     if spec.table_type.insert_only:
         path = store.append(spec.target_table, table, tag)
     else:
-        path = store.write(spec.target_table, table, tag)
+        path = store.write_split(spec.target_table, table, F.col(controls.current_flag).eqNullSafe(1), tag)
     counts = observation.get
     return LoadResult(
         spec.target_table, spec.table_type.value, int(counts["inserted"]), int(counts["closed"]), path

@@ -19,8 +19,10 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^([va])(\d{6})(?:\.([A-Za-z0-9_\-]+))?$")
+_VERSION = re.compile(r"^([vas])(\d{6})(?:\.([A-Za-z0-9_\-]+))?$")
+_CURRENT, _HISTORY = "part=c", "part=h"
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class Version:
     tag: str | None
     committed: bool
     added: bool = False
+    split: bool = False
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -97,8 +100,9 @@ class TableStore:
             m = _VERSION.match(child)
             if m:
                 path = f"{self.root}/{name}/{child}"
+                kind = m.group(1)
                 out.append(
-                    Version(int(m.group(2)), path, m.group(3), self._exists(f"{path}/_SUCCESS"), m.group(1) == "a")
+                    Version(int(m.group(2)), path, m.group(3), self._exists(f"{path}/_SUCCESS"), kind == "a", kind == "s")
                 )
         return sorted(out, key=lambda v: v.number)
 
@@ -110,12 +114,26 @@ class TableStore:
     def locations(self, name: str) -> list[str]:
         """Folders (or the base file) that together hold the table now."""
         committed = [v for v in self.versions(name) if v.committed]
-        whole = [v for v in committed if not v.added]
-        if whole:
-            start = whole[-1]
-            return [start.path] + [v.path for v in committed if v.added and v.number > start.number]
-        base = self.base_location(name)
-        return ([base] if base else []) + [v.path for v in committed if v.added]
+        whole = [v for v in committed if not v.added and not v.split]
+        start = whole[-1] if whole else None
+        later = [v for v in committed if start is None or v.number > start.number]
+        splits = [v for v in later if v.split]
+        if splits:
+            # Current rows of the newest split version, history of all of them.
+            parts = [f"{v.path}/{_HISTORY}" for v in splits] + [f"{splits[-1].path}/{_CURRENT}"]
+            return [p for p in parts if self._exists(p)]
+        head = [start.path] if start else ([self.base_location(name)] if self.base_location(name) else [])
+        return head + [v.path for v in later if v.added]
+
+    def read_current(self, name: str, schema) -> DataFrame | None:
+        """Current rows alone, when the table is kept split; None otherwise."""
+        committed = [v for v in self.versions(name) if v.committed]
+        if not committed or not committed[-1].split:
+            return None
+        path = f"{committed[-1].path}/{_CURRENT}"
+        if not self._exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def base_location(self, name: str) -> str | None:
         if self.base is None:
@@ -137,6 +155,10 @@ class TableStore:
             return first
         return self.spark.read.schema(first.schema).parquet(*paths)
 
+    def schema_of(self, name: str):
+        table = self.read(name)
+        return table.schema if table is not None else None
+
     def write(self, name: str, df: DataFrame, tag: str | None = None) -> str:
         """Write ``df`` as the whole next version of ``name``; return its folder."""
         return self._write(name, df, tag, "v")
@@ -145,7 +167,17 @@ class TableStore:
         """Add the rows of ``df`` to ``name`` as a new folder; return it."""
         return self._write(name, df, tag, "a")
 
-    def _write(self, name: str, df: DataFrame, tag: str | None, kind: str) -> str:
+    def write_split(self, name: str, df: DataFrame, is_current, tag: str | None = None) -> str:
+        """Write a new version kept as current rows plus new history rows, in one job.
+
+        ``is_current`` (a boolean column) sends a row to the current slice,
+        which replaces the previous one; the other rows join the history
+        slices of earlier split versions, which are never rewritten.
+        """
+        parted = df.withColumn("part", F.when(is_current, F.lit("c")).otherwise(F.lit("h")))
+        return self._write(name, parted, tag, "s", partition_by="part")
+
+    def _write(self, name: str, df: DataFrame, tag: str | None, kind: str, partition_by: str | None = None) -> str:
         """The folder name is never reused, so a retried or concurrent failed
         attempt cannot clobber a committed one."""
         if self.root is None:
@@ -156,5 +188,8 @@ class TableStore:
         number = existing[-1].number + 1 if existing else 1
         folder = f"{kind}{number:06d}" + (f".{tag}" if tag else "")
         path = f"{self.root}/{name}/{folder}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         return path

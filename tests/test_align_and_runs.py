@@ -173,3 +173,30 @@ def test_hub_loads_append_only_their_inserts(spark):
     # A whole version written later replaces everything before it.
     store.write("hub", store.read("hub").where("kh IS NOT NULL"))
     assert store.read("hub").count() == 3
+
+
+def test_satellite_loads_read_and_rewrite_only_current_rows(spark):
+    from collections import Counter
+
+    from tests import rules_model
+
+    root = _scratch()
+    schema = "kh string, ah_checksum string, ai_current_flag int, note string"
+    target = [("A", "a0", 0, "t"), ("A", "a1", 1, "t"), ("B", "b1", 1, "t"), ("C", None, 1, "t"), (None, "z", 1, "t")]
+    first = [("A", "a2", 1, "s1"), ("B", "b1", 1, "s1"), ("D", "d1", None, "s1"), (None, "z", 1, "s1")]
+    second = [("A", "a3", 1, "s2"), ("D", "d2", 1, "s2"), ("C", "c1", 1, "s2")]
+    spark.createDataFrame(target, schema).write.parquet(f"{root}/sat.parquet")
+    store = TableStore(spark, f"{root}/out", base=root)
+    spec = LoadSpec("stage", "kh", "sat", "kh", TableType.SATELLITE)
+    want = target
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{root}/stage_{i}.parquet")
+        result = load_table(spark, LoadSpec(f"stage_{i}", "kh", "sat", "kh", TableType.SATELLITE), store)
+        want = rules_model.versioned(want, rows, [0], 1, 2, False)
+        table = store.read("sat")
+        assert table.schema == spark.createDataFrame([], schema).schema
+        assert Counter(tuple(r) for r in table.collect()) == Counter(want)
+    # The second version's history slice holds only what that load closed or added as non-current.
+    history = spark.read.parquet(f"{result.path}/part=h")
+    assert Counter(tuple(r) for r in history.collect()) == Counter([("A", "a2", 0, "s1")])
+    assert spec.table_type.versioned
