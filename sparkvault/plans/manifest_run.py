@@ -117,7 +117,7 @@ def run_manifest(
     store: TableStore,
     run_id: str | None = None,
     max_loads: int | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> list[LoadResult]:
     """Validate, then load every row; return one result per row in manifest order.
 
