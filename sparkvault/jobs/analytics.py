@@ -120,7 +120,7 @@ def spend_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 
 _DAILY = latest_transactions_sql(["kh_merchant", "event_ts", "currency", "txn_status", "amount"])
 _TOP = latest_transactions_sql(["kh_merchant", "currency", "txn_status", "amount"])

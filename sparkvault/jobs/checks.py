@@ -219,7 +219,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 
 def _h(*exprs: str) -> str:
     parts = [f"CASE WHEN ({e}) IS NULL THEN '-' ELSE CAST(length({e}) AS VARCHAR) || ':' || ({e}) END" for e in exprs]

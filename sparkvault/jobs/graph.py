@@ -73,7 +73,7 @@ def account_merchant_components(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 
 _SAME_AS_REACH = """WITH RECURSIVE p AS (
   SELECT kh_merchant_master AS a, kh_merchant_duplicate AS b FROM merchant_same_as

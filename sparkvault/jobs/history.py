@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkvault.functions.latest import greatest_per_key, least_per_key
+from sparkvault.functions.latest import least_per_key
 from sparkvault.functions.time import utc_date, utc_timestamp
 from sparkvault.operators.history import effectivity_ranges, repeated_checksums, version_as_of, version_numbers
 from sparkvault.sources.tables import ALL_TABLES, read_table
@@ -232,7 +232,7 @@ def satellite_daily_change_counts(spark: SparkSession, data_dir: str) -> DataFra
     return _union(frames)
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 
 LIVE_MERCHANT_VERSIONS_SQL = "SELECT * FROM merchant_sat WHERE ai_current_flag = 1"
 

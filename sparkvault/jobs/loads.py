@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkvault.model import ControlColumns, LoadSpec, TableType
+from sparkvault.model import LoadSpec, TableType
 from sparkvault.operators.align import align
-from sparkvault.operators.audit import ACTION, change_set, load_counts
+from sparkvault.operators.audit import change_set
 from sparkvault.plans.load import LoadResult, load_table, plan_load
 from sparkvault.plans.store import TableStore
 from sparkvault.sources.tables import read_table
@@ -120,11 +120,6 @@ def satellite_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_set(_tagged(spark, data_dir, MERCHANT_SAT))
 
 
-def link_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of the link-satellite load computed without writing (a dry run)."""
-    return load_counts(_tagged(spark, data_dir, TRANSACTION_LINK_SAT), "txn_link_sat")
-
-
 def link_deletion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current link-satellite rows whose key the staged snapshot no longer has."""
     sat = read_table(spark, data_dir, "txn_link_sat")
@@ -152,7 +147,7 @@ def typed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 
 def _hub_sql(target: str, source: str, key: str, columns: list[str]) -> str:
     cols = ", ".join(columns)
@@ -331,7 +326,7 @@ def typed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 
 def _hub_sql(target: str, source: str, key: str, columns: list[str]) -> str:
     cols = ", ".join(columns)

@@ -99,7 +99,7 @@ def historical_replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(store.write("txn_link_sat", final, tag="replay"))
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 
 def _hub_counts(target: str, source: str, key: str, kind: str) -> str:
     return (

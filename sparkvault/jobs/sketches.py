@@ -65,7 +65,7 @@ def approx_heavy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.where(F.col("share") >= HEAVY_SHARE)
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 
 HEAVY_MERCHANT_SHARES_SQL = """SELECT kh_merchant, count(*) / (SELECT count(*) FROM txn_stage) AS share
 FROM txn_stage WHERE kh_merchant IS NOT NULL GROUP BY kh_merchant

@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkvault.plans.store import TableStore, new_run_root
 from sparkvault.sources.tables import read_table, table_path
@@ -159,7 +158,7 @@ def streaming_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL ------------------------------------------------------------
+# --- the same results stated in SQL ---------------------------------------
 
 HOURLY_VOLUME_SQL = """SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start, currency,
   CAST(count(*) AS BIGINT) AS n_txn, CAST(sum(amount) AS DECIMAL(28,2)) AS amount_sum

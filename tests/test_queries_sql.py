@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same multiset of rows as that SQL.
+"""Every job with an SQL statement of its result returns the same multiset of rows as that SQL.
 
 Run at sf0.01 and on the small table copy holding NULLs, repeats and repeated
 keys.  On that copy the satellite sources hold conflicting rows, so the

@@ -16,7 +16,7 @@ from sparkvault.operators.graph import connected_components
 from sparkvault.operators.versioned import versioned_load
 from sparkvault.plans.replay import replay_by_day
 from sparkvault.jobs import streaming
-from tests.compare import duck_rows, duckdb_views, spark_rows
+from tests.compare import duck_rows, spark_rows
 
 SAT = "kh string, ah_checksum string, ai_current_flag int, ad_load_ts timestamp"
 
