@@ -200,3 +200,32 @@ def test_satellite_loads_read_and_rewrite_only_current_rows(spark):
     history = spark.read.parquet(f"{result.path}/part=h")
     assert Counter(tuple(r) for r in history.collect()) == Counter([("A", "a2", 0, "s1")])
     assert spec.table_type.versioned
+
+
+def test_one_manifest_can_load_a_target_twice_in_row_order(spark):
+    root = _scratch()
+    _tables(spark, root)
+    spark.createDataFrame([("C", 2, "other system"), ("E", 1, "s")], "kh string, ai_src_system int, note string") \
+        .write.parquet(f"{root}/hub_stage_two.parquet")
+    rows = read_manifest(spark, _manifest(root, [
+        ["p", "st", "hub_stage", "kh", "v", "hub", "kh", "1", "hub"],
+        ["p", "st", "hub_stage_two", "kh", "v", "hub", "kh", "1", "hub"],
+    ]))
+    store = TableStore(spark, f"{root}/out", base=root)
+    results = run_manifest(spark, rows, store)
+    # The second row sees the first: C is now held for system 1, so only E goes in.
+    assert [(r.target_table, r.inserted) for r in results] == [("hub", 2), ("hub", 1)]
+    assert store.read("hub").count() == 2 + 2 + 1
+
+
+def test_satellite_manifests_may_omit_the_partition_column(spark):
+    root = _scratch()
+    _tables(spark, root)
+    path = f"{root}/sat_manifest.csv"
+    with open(path, "w") as f:
+        f.write("project,src_dataset_nm,src_datastore_nm,src_datastore_hashkey_nm,tgt_dataset_nm,"
+                "tgt_datastore_nm,tgt_datastore_hashkey_nm,table_type\n")
+        f.write("p,st,hub_stage,kh,v,hub,kh,Sat_Lnk\n")
+    rows = read_manifest(spark, path)
+    assert rows[0].partition_id() is None
+    assert rows[0].spec().table_type is TableType.LINK_SATELLITE
