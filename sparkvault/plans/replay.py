@@ -63,7 +63,12 @@ def replay_by_day(
     state = target
     for i in range(1, rounds + 1):
         day_rows = staged.where(F.col(_ROUND) == i).drop(_ROUND)
-        state = strip_action(versioned_load(state, day_rows, keys, controls))
+        state = strip_action(
+            versioned_load(
+                state, day_rows, keys, controls,
+                conflict_message=f"replay round {i}: several source rows of one load day for one changed current row",
+            )
+        )
         if cut_lineage is not None:
             state = cut_lineage(state)
     return state

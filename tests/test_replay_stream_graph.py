@@ -42,7 +42,7 @@ def test_replay_equals_a_calendar_day_loop(spark):
         state = strip_action(versioned_load(state, s.where(utc_date("ad_load_ts") == F.lit(day)), ["kh"]))
     assert got == spark_rows(state)
     conflicting = spark.createDataFrame([("A", "x", 1, _ts(1)), ("A", "y", 1, _ts(1, 2))], SAT)
-    with pytest.raises(Exception, match="conflicting"):
+    with pytest.raises(Exception, match="several source rows"):
         replay_by_day(t, conflicting, ["kh"]).collect()
 
 
