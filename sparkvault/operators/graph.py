@@ -1,14 +1,14 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Minimum-label propagation with pointer jumping: every node starts labelled
-with itself; each round a node takes the least label among itself and its
-neighbours, then jumps to its label's label.  Labels only decrease and always
-name a node of the same component, so at the fixed point every node carries
-its component's least node.  Pointer jumping halves chain lengths each round,
-so long chains need few rounds.  Each round is a join and an aggregate
-(combined map-side, so a node with a huge number of neighbours does not pile
-its edges into one task), and the labels are checkpointed between rounds to
-keep the plan short.
+Randomised contraction: each round every node points at the node of its closed
+neighbourhood that comes first in an order drawn anew for the round, and edges
+are carried over to the nodes pointed at.  Whatever the ids and the shape of
+the graph, a constant share of the nodes is expected to vanish per round, so a
+chain of n nodes takes a number of rounds in the order of log n, each on a
+smaller graph than the one before.  The rounds' pointers are then followed
+backwards, from the few last nodes to all of them.  Minima are combined
+map-side, so a node with very many neighbours does not pile its edges into one
+task.
 """
 
 from __future__ import annotations
@@ -25,12 +25,16 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _first_in_order(column: str, seed: int):
+    """The node with a hash of this round before it, so that the least struct is the round's first node."""
+    return F.struct(F.xxhash64(F.lit(seed), F.col(column)).alias("h"), F.col(column).alias("id"))
+
+
 def connected_components(
     edges: DataFrame,
     src: str = "src",
     dst: str = "dst",
     cut_lineage: Callable[[DataFrame], DataFrame] | None = None,
-    max_rounds: int = 200,
 ) -> DataFrame:
     """``(id, component)`` for every node on an edge; ``component`` is the least id of its component.
 
@@ -40,36 +44,47 @@ def connected_components(
     checkpoint directory.
     """
     if cut_lineage is None:
-        # Each round reads the labels twice, so an uncut plan doubles per round.
+        # Each round reads the last one's rows twice, so an uncut plan doubles per round.
         shared_root(edges.sparkSession)
         cut_lineage = _checkpoint
     ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
     both = ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = cut_lineage(both.where(F.col("a") != F.col("b")).distinct())
-    labels = both.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id"))
+    nodes = both.select(F.col("a").alias("id")).distinct()
+    # Every edge is held in both directions.
+    live = cut_lineage(both.where(F.col("a") != F.col("b")).distinct())
 
-    for _ in range(max_rounds):
-        offered = links.join(labels, links["a"] == labels["id"]).select(
-            links["b"].alias("id"), labels["label"].alias("label")
+    pointers: list[DataFrame] = []
+    while not live.isEmpty():
+        seed = len(pointers)
+        pointer = cut_lineage(
+            live.groupBy(F.col("a").alias("id"))
+            .agg(F.min(_first_in_order("b", seed)).alias("near"))
+            .select("id", F.least(F.col("near"), _first_in_order("id", seed))["id"].alias("to"))
         )
-        lowest = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        parent = lowest.select(F.col("id").alias("_sv_pid"), F.col("label").alias("_sv_plabel"))
-        jumped = lowest.join(parent, lowest["label"] == parent["_sv_pid"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_sv_plabel"), F.col("label"))).alias("label")
+        pointers.append(pointer)
+        left = pointer.select(F.col("id").alias("a"), F.col("to").alias("ta"))
+        right = pointer.select(F.col("id").alias("b"), F.col("to").alias("tb"))
+        live = cut_lineage(
+            live.join(left, "a")
+            .join(right, "b")
+            .where(F.col("ta") != F.col("tb"))
+            .select(F.col("ta").alias("a"), F.col("tb").alias("b"))
+            .distinct()
         )
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.select("id", F.col("label").alias("_sv_old")), "id")
-            .where(F.col("label") != F.col("_sv_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    if not pointers:
+        return nodes.withColumn("component", F.col("id"))
+
+    # A node pointed at in one round either points on in a later one or is its component's last node.
+    ends_at = pointers[-1]
+    for pointer in reversed(pointers[:-1]):
+        onward = ends_at.select(F.col("id").alias("to"), F.col("to").alias("end"))
+        followed = pointer.join(onward, "to", "left").select("id", F.coalesce("end", "to").alias("to"))
+        ends_at = cut_lineage(followed)
+    roots = nodes.join(ends_at, "id", "left").select("id", F.coalesce("to", "id").alias("root"))
+    least = roots.groupBy("root").agg(F.min("id").alias("component"))
+    return roots.join(least, "root").select("id", "component")
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

@@ -155,11 +155,20 @@ def test_components_match_union_find(spark, seed):
     assert got == _union_find(edges)
 
 
-def test_long_chains_converge(spark):
-    chain = [(f"c{i:04d}", f"c{i + 1:04d}") for i in range(300)]
+def test_long_chains_converge_in_few_rounds(spark):
+    """Ids in random order along the chain, as hash keys are."""
     rnd = random.Random(5)
-    rnd.shuffle(chain)
-    df = spark.createDataFrame(chain, "src string, dst string")
-    got = connected_components(df, cut_lineage=lambda d: d.checkpoint())
+    ids = [f"c{i:04d}" for i in range(3000)]
+    rnd.shuffle(ids)
+    df = spark.createDataFrame(list(zip(ids, ids[1:])), "src string, dst string")
+    cuts = []
+
+    def cut(d):
+        cuts.append(1)
+        return d.checkpoint()
+
+    got = connected_components(df, cut_lineage=cut)
     assert {r.component for r in got.collect()} == {"c0000"}
-    assert got.count() == 301
+    assert got.count() == 3000
+    # One cut for the edges, then three at most for each round.
+    assert len(cuts) <= 1 + 3 * 25
