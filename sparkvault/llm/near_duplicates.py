@@ -103,7 +103,7 @@ def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
             continue
         columns = [batch.column(k) for k in keys]
         last = [c[batch.num_rows - 1] for c in columns]
-        if held and all(h.column(k)[0] == x for k, x in zip(keys, last)) and held[0].num_rows:
+        if held and all(held[0].column(k)[0] == x for k, x in zip(keys, last)):
             held.append(batch)
             continue
         same = np.ones(batch.num_rows, dtype=bool)
