@@ -9,9 +9,22 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkvault.plans.store import shared_root
 
+#: Parquet bytes of a table that every executor may hold.
+BROADCAST_BYTES = 16 << 20
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a table read from files for a broadcast join if they are small; else Spark shuffles both sides.
+
+    The other side of the join, whole documents for instance, then stays where it is.
+    """
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
 
 class Scratch:
     """Tables of one run, each in its own folder under the shared root."""
