@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sparkvault.plans.scratch import Scratch
+from sparkvault.plans.scratch import Scratch, broadcast_if_small
 
 _DOC = ["id", "text_key"]
 
@@ -194,7 +194,7 @@ def cut_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"))
         .agg(F.collect_set(F.struct("from", "to")).alias("_cuts"))
     )
-    cuts = scratch.write(cuts, "cuts")
+    cuts = broadcast_if_small(scratch.write(cuts, "cuts"))
     lines = F.split(text_col, "\n", -1)
     gone = F.array_distinct(
         F.flatten(F.transform("_cuts", lambda r: F.sequence(r["from"], F.coalesce(r["to"], F.size(lines)) - 1)))
