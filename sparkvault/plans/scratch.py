@@ -22,7 +22,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
     The other side of the join, whole documents for instance, then stays where it is.
     """
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
