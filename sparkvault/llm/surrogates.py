@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkvault.plans.scratch import Scratch
+from sparkvault.plans.scratch import Scratch, broadcast_if_small
 
 _PATTERNS = {
     # The last label of the domain stays as it is.
@@ -56,6 +56,14 @@ _WORD_SIGN = r"[^\p{L}0-9]"
 _PATIENT = 8
 
 
+def _may_have_some(text: Column) -> Column:
+    """A quick test that every text with personal data passes, and few others."""
+    found = text.contains("@") | text.rlike("[0-9][ .-]?[0-9]") | text.rlike("[0-9a-fA-F]{32}")
+    for title in f"{_WOMEN}|{_MEN}|Dr|Prof".split("|"):
+        found |= text.contains(title)
+    return F.coalesce(found, F.lit(False))
+
+
 def _draw(key: str, *parts: Column | str) -> Column:
     """A number from a keyed hash of the parts."""
     text = F.concat_ws("|", F.lit(key), *[p.cast("string") if isinstance(p, Column) else F.col(p).cast("string") for p in parts])
@@ -182,10 +190,10 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     and empty texts among them, stay as they are.
     """
     scratch = Scratch(docs.sparkSession, "surrogates")
-    has = F.coalesce(F.col(text_col).rlike(f"{_CODES}|{_TITLED}"), F.lit(False))
+    maybe = _may_have_some(F.col(text_col))
     # Equal texts are treated once.
     texts = scratch.write(
-        docs.where(has).groupBy(F.md5(F.col(text_col)).alias("key")).agg(F.first(text_col).alias("text")), "texts"
+        docs.where(maybe).where(F.col(text_col).rlike(f"{_CODES}|{_TITLED}")).groupBy(F.md5(F.col(text_col)).alias("key")).agg(F.first(text_col).alias("text")), "texts"
     )
     names = scratch.write(_names(texts), "names")
     found = texts.select("key", F.posexplode(F.regexp_extract_all("text", F.lit(_CUT), F.lit(0))).alias("pos", "found"))
@@ -222,10 +230,12 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     )
     pieces = F.zip_with(F.split("text", _CUT, -1), F.col("cuts.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     done = scratch.write(texts.join(whole, "key").select(F.col("key").alias("_key"), F.array_join(pieces, "").alias("_new"), F.col("n").alias("_n")), "done")
-    changed_rows = docs.where(has).join(done, F.md5(docs[text_col]) == done["_key"])
+    done = broadcast_if_small(done)
     return (
-        changed_rows.withColumn(text_col, F.col("_new"))
-        .withColumn("n_replaced", F.col("_n").cast("bigint"))
+        docs.where(maybe)
+        .join(done, F.md5(docs[text_col]) == done["_key"], "left")
+        .withColumn(text_col, F.coalesce("_new", text_col))
+        .withColumn("n_replaced", F.coalesce("_n", F.lit(0)).cast("bigint"))
         .select(*docs.columns, "n_replaced")
-        .unionByName(docs.where(~has).withColumn("n_replaced", F.lit(0).cast("bigint")))
+        .unionByName(docs.where(~maybe).withColumn("n_replaced", F.lit(0).cast("bigint")))
     )
