@@ -1,7 +1,9 @@
 """Approximate answers over the transactions, each within a stated error bound.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct`` with 1% relative
-standard deviation) and quantiles the Greenwald-Khanna summary of
+Distinct counts use HyperLogLog: per merchant a sketch that lists its values
+while they are few, so small merchants are counted exactly and take little
+memory, and per day ``approx_count_distinct`` with 1% relative standard
+deviation.  Quantiles use the Greenwald-Khanna summary of
 ``percentile_approx``; both are mergeable partial aggregates, so each task
 keeps a fixed-size sketch per group and the shuffle moves sketches, not rows.
 Heavy merchants are found with an exact partial-aggregate count, which is as
@@ -18,6 +20,8 @@ from sparkvault.sources.tables import read_table
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
+# Binary logarithm of the registers of a merchant's sketch; 14 give a relative standard deviation of 0.8%.
+SKETCH_BITS = 14
 # percentile_approx accuracy: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 # Share of all staged rows that makes a merchant heavy.
@@ -28,7 +32,7 @@ def approx_distinct_accounts_per_merchant(spark: SparkSession, data_dir: str) ->
     """Estimated distinct wallet accounts per merchant."""
     txn = read_table(spark, data_dir, "txn_stage").where(F.col("kh_merchant").isNotNull())
     return txn.groupBy("kh_merchant").agg(
-        F.approx_count_distinct("kh_wallet_account", DISTINCT_RSD).cast("double").alias("approx_accounts")
+        F.hll_sketch_estimate(F.hll_sketch_agg("kh_wallet_account", SKETCH_BITS)).cast("double").alias("approx_accounts")
     )
 
 

@@ -2,7 +2,8 @@
 
 Columns are matched by name, ignoring case, or by position in schema order.
 Each source value is cast to the target column's type; a value that cannot
-be represented there fails the job instead of turning into NULL.
+be represented there fails the job instead of turning into NULL or losing a
+fraction, digits or a time of day.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, DecimalType, MapType, StringType, StructType
 
 
 class AlignmentError(ValueError):
@@ -22,13 +23,25 @@ def _atomic(data_type: DataType) -> bool:
     return not isinstance(data_type, (ArrayType, MapType, StructType))
 
 
+def _as_before(col: Column, converted: Column, source_type: DataType, target_type: DataType) -> Column:
+    """Whether a converted value still says all that the source value did."""
+    if not isinstance(source_type, StringType):
+        return converted.try_cast(source_type).eqNullSafe(col)
+    # Text may write one value in several ways, so it is compared as a value of a wider type.
+    if isinstance(target_type, DecimalType):
+        return converted.try_cast("double").eqNullSafe(col.try_cast("double"))
+    if isinstance(target_type, DateType):
+        return converted.try_cast("timestamp_ntz").eqNullSafe(col.try_cast("timestamp_ntz"))
+    return converted.isNotNull()
+
+
 def _convert(col: Column, source_type: DataType, target_type: DataType, name: str) -> Column:
     if source_type == target_type:
         return col
     if _atomic(source_type) and _atomic(target_type):
         converted = col.try_cast(target_type)
         return F.when(
-            col.isNotNull() & converted.isNull(),
+            col.isNotNull() & ~_as_before(col, converted, source_type, target_type),
             F.raise_error(F.lit(f"value of column {name} does not fit type {target_type.simpleString()}")),
         ).otherwise(converted)
     return col.cast(target_type)

@@ -42,6 +42,28 @@ def test_align_fails_on_values_that_do_not_fit(spark):
         align(source, target.schema).collect()
 
 
+@pytest.mark.parametrize(
+    "value, target, fits",
+    [
+        ("1.7D", "int", False),
+        ("2.0D", "int", True),
+        ("1.2345BD", "decimal(10,2)", False),
+        ("1.2300BD", "decimal(10,2)", True),
+        ("timestamp'2026-01-02 03:04:05'", "date", False),
+        ("timestamp'2026-01-02 00:00:00'", "date", True),
+        ("'1.239'", "decimal(10,2)", False),
+        ("'007'", "int", True),
+    ],
+)
+def test_align_changes_no_value(spark, value, target, fits):
+    aligned = align(spark.sql(f"SELECT {value} AS v"), spark.sql(f"SELECT CAST(NULL AS {target}) AS v").schema)
+    if fits:
+        assert aligned.first().v is not None
+    else:
+        with pytest.raises(Exception, match="does not fit"):
+            aligned.collect()
+
+
 def test_align_by_position_and_column_map(spark):
     source = spark.createDataFrame([("k", 1)], "key string, sys int")
     target = spark.createDataFrame([], "kh string, ai_src_system int")
