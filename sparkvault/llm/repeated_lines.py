@@ -138,19 +138,13 @@ def _double(sequences: DataFrame, level: int, scratch: Scratch) -> DataFrame:
 def _later_copies(sequences: DataFrame, levels: int) -> DataFrame:
     """Line ranges ``[from, to)`` of windows that an earlier place holds as well; ``to`` is NULL at a text's end."""
     place = F.struct(*_DOC, "start")
-    names = F.lit(None).cast("struct<left: bigint, right: bigint>")
-    for level in range(levels):
+    # A window is named by the longest level that fits it: the ranks at its start and at its end.
+    left, right = F, F
+    for level in reversed(range(levels)):
         size = 1 << level
-        names = F.when(
-            F.col("length") >= size,
-            F.when(
-                F.col("length") < 2 * size,
-                F.struct(
-                    F.get(f"r{level}", F.col("start")).alias("left"),
-                    F.get(f"r{level}", F.col("start") + F.col("length") - size).alias("right"),
-                ),
-            ).otherwise(names),
-        ).otherwise(names)
+        fits = F.col("length") >= size
+        left = left.when(fits, F.get(f"r{level}", F.col("start")))
+        right = right.when(fits, F.get(f"r{level}", F.col("start") + F.col("length") - size))
     # The lookups run before the windows are dealt out, so the arrays aren't shuffled.
     found = (
         sequences.select("*", F.explode("windows").alias("w"))
@@ -161,9 +155,9 @@ def _later_copies(sequences: DataFrame, levels: int) -> DataFrame:
             "length",
             F.get("at", F.col("start")).alias("from"),
             F.get("until", F.col("start") + F.col("length") - 1).alias("to"),
-            names.alias("name"),
+            left.alias("left"),
+            right.alias("right"),
         )
-        .select(*_DOC, "start", "length", "from", "to", "name.left", "name.right")
         .where("left IS NOT NULL AND right IS NOT NULL")
     )
     firsts = (
