@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkvault.conf import manifest_path
+from sparkvault.conf import packaged_manifest
 from sparkvault.functions.hashing import hash_text, vault_hash
 from sparkvault.model import ControlColumns
 from sparkvault.operators.checks import (
@@ -16,7 +16,6 @@ from sparkvault.operators.checks import (
     source_profile,
 )
 from sparkvault.plans.store import TableStore, new_run_root
-from sparkvault.sources.manifest import read_manifest
 from sparkvault.sources.tables import read_table
 
 # Business columns of a merchant version, in checksum order.
@@ -54,7 +53,7 @@ def checksum_verification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vault_loads(spark: SparkSession):
-    return [row.spec() for row in read_manifest(spark, manifest_path("vault"))]
+    return [row.spec() for row in packaged_manifest("vault")]
 
 
 def source_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for spec in _vault_loads(spark):
         source = read_table(spark, data_dir, spec.source_table)
-        keys = [spec.source_key] + ([controls.sub_sequence] if len(spec.key_columns) > 1 else [])
+        keys = [spec.source_key] + ([controls.sub_sequence] if len(spec.key_columns()) > 1 else [])
         profile = source_profile(
             source,
             keys,
@@ -79,7 +78,7 @@ def stage_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """Sizes, distinct keys and common keys of each staged source and its target, before loading."""
     frames = []
     for spec in _vault_loads(spark):
-        keys = spec.key_columns
+        keys = spec.key_columns()
         source = read_table(spark, data_dir, spec.source_table).withColumnRenamed(spec.source_key, spec.target_key)
         target = read_table(spark, data_dir, spec.target_table)
         frames.append(key_overlap(source, target, keys).select(F.lit(spec.target_table).alias("target_table"), "*"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkvault.conf import manifest_path
+from sparkvault.conf import packaged_manifest
 from sparkvault.jobs import loads
 from sparkvault.operators.align import align
 from sparkvault.plans.manifest_run import (
@@ -22,12 +22,11 @@ from sparkvault.plans.manifest_run import (
 )
 from sparkvault.plans.replay import replay_by_day
 from sparkvault.plans.store import TableStore
-from sparkvault.sources.manifest import read_manifest
 
 
 def _run(spark: SparkSession, data_dir: str, manifest: str, job: str, with_affected: bool = False) -> DataFrame:
     store = TableStore.for_run(spark, job, base=data_dir)
-    rows = read_manifest(spark, manifest_path(manifest))
+    rows = packaged_manifest(manifest)
     return results_frame(spark, run_manifest(spark, rows, store), with_affected)
 
 
@@ -54,7 +53,7 @@ def vault_manifest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """First problem of every vault-manifest row (NULL when valid), before any load."""
     store = TableStore(spark, root=None, base=data_dir)
-    rows = read_manifest(spark, manifest_path("vault"))
+    rows = packaged_manifest("vault")
     return validation_frame(spark, validate_manifest(rows, store))
 
 
@@ -70,7 +69,7 @@ def table_sizes(spark: SparkSession, store: TableStore, targets: list[str]) -> D
         )
         frames.append(
             df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"), current.alias("current_rows")).select(
-                F.lit(name).alias("target_table"), "rows", "current_rows"
+                F.lit(name.rpartition(".")[2]).alias("target_table"), "rows", "current_rows"
             )
         )
     out = frames[0]
@@ -82,10 +81,10 @@ def table_sizes(spark: SparkSession, store: TableStore, targets: list[str]) -> D
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a vault run after three loads, resume it under the same run id, report the tables."""
     store = TableStore.for_run(spark, "restart_after_stop", base=data_dir)
-    rows = read_manifest(spark, manifest_path("vault"))
+    rows = packaged_manifest("vault")
     run_manifest(spark, rows, store, run_id="nightly", max_loads=3)
     run_manifest(spark, rows, store, run_id="nightly")
-    return table_sizes(spark, store, list(dict.fromkeys(r.target for r in rows)))
+    return table_sizes(spark, store, list(dict.fromkeys(r.spec().target_name for r in rows)))
 
 
 def historical_replay_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from enum import Enum
 
 
@@ -46,6 +47,17 @@ class ControlColumns:
     sub_sequence: str = "ax_sub_sequence"
 
 
+@dataclass(frozen=True)
+class ColumnNames:
+    """Where a target's columns are named unlike the usual ones or unlike its source's.
+
+    ``sources`` gives the source column of each target column whose name differs.
+    """
+
+    controls: ControlColumns = ControlColumns()
+    sources: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class LoadSpec:
     """One load: staged source -> vault target under one table type.
@@ -71,8 +83,17 @@ class LoadSpec:
             )
 
     @property
-    def key_columns(self) -> list[str]:
+    def source_name(self) -> str:
+        """The source table, qualified by its dataset if it has one."""
+        return f"{self.source_dataset}.{self.source_table}" if self.source_dataset else self.source_table
+
+    @property
+    def target_name(self) -> str:
+        """The target table, qualified by its dataset if it has one."""
+        return f"{self.target_dataset}.{self.target_table}" if self.target_dataset else self.target_table
+
+    def key_columns(self, controls: ControlColumns = ControlColumns()) -> list[str]:
         """Target columns that identify a version in a versioned table."""
         if self.table_type is TableType.MULTI_ACTIVE_SATELLITE:
-            return [self.target_key, ControlColumns().sub_sequence]
+            return [self.target_key, controls.sub_sequence]
         return [self.target_key]

@@ -93,7 +93,10 @@ def align(
     )
 
 
-def missing_columns(source_schema: StructType, target_schema: StructType) -> list[str]:
+def missing_columns(
+    source_schema: StructType, target_schema: StructType, column_map: Mapping[str, str] | None = None
+) -> list[str]:
     """Target columns that no source column supplies, names compared ignoring case."""
     have = {f.name.lower() for f in source_schema.fields}
-    return [f.name for f in target_schema.fields if f.name.lower() not in have]
+    mapped = {k.lower(): v.lower() for k, v in (column_map or {}).items()}
+    return [f.name for f in target_schema.fields if mapped.get(f.name.lower(), f.name.lower()) not in have]

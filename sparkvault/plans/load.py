@@ -33,6 +33,7 @@ class LoadResult:
     inserted: int
     closed: int
     path: str | None = None
+    target_dataset: str = ""
 
     @property
     def affected(self) -> int:
@@ -86,7 +87,7 @@ def plan_load(
     return versioned_load(
         target,
         aligned,
-        spec.key_columns,
+        spec.key_columns(controls),
         controls,
         close_missing=kind is TableType.LINK_SATELLITE,
         conflict_message=f"load of {spec.target_table}: several source rows for one changed current row",
@@ -112,16 +113,16 @@ def load_table(
     rows, so the next load reads and rewrites only the current rows.  ``path``
     of the result is the folder written.
     """
-    source = store.read(spec.source_table)
+    source = store.read(spec.source_name)
     if source is None:
-        raise LoadError("no_source", f"source table {spec.source_table} does not exist")
-    target = store.read(spec.target_table)
+        raise LoadError("no_source", f"source table {spec.source_name} does not exist")
+    target = store.read(spec.target_name)
     if target is None:
         target = empty_target(spark, source, spec, columns)
     elif spec.table_type.versioned:
         # A satellite kept split is judged on its current slice alone; its
         # history never changes, so it is neither read nor rewritten.
-        current = store.read_current(spec.target_table, target.schema)
+        current = store.read_current(spec.target_name, target.schema)
         if current is not None:
             target = current
     tagged = plan_load(target, source, spec, controls, column_map)
@@ -129,11 +130,12 @@ def load_table(
         # Target rows never change, so only the inserted rows are written.
         tagged = tagged.where(F.col(ACTION) == INSERT)
     table, observation = observe_counts(tagged, f"load-{uuid.uuid4().hex[:8]}")
+
+    def counts() -> dict[str, int]:
+        return {name: int(observation.get[name]) for name in ("inserted", "closed")}
+
     if spec.table_type.insert_only:
-        path = store.append(spec.target_table, table, tag)
+        path = store.append(spec.target_name, table, tag, counts)
     else:
-        path = store.write_split(spec.target_table, table, F.col(controls.current_flag).eqNullSafe(1), tag)
-    counts = observation.get
-    return LoadResult(
-        spec.target_table, spec.table_type.value, int(counts["inserted"]), int(counts["closed"]), path
-    )
+        path = store.write_split(spec.target_name, table, F.col(controls.current_flag).eqNullSafe(1), tag, counts)
+    return LoadResult(spec.target_table, spec.table_type.value, **counts(), path=path, target_dataset=spec.target_dataset)

@@ -16,13 +16,13 @@ from __future__ import annotations
 import re
 import uuid
 from collections import OrderedDict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkvault.model import ControlColumns, TableType
+from sparkvault.model import ColumnNames, TableType
 from sparkvault.operators.align import missing_columns
 from sparkvault.plans.load import LoadResult, load_table
 from sparkvault.plans.store import TableStore
@@ -59,7 +59,7 @@ def _has(columns: Sequence[str], name: str | None) -> bool:
     return name is not None and name.lower() in {c.lower() for c in columns}
 
 
-def check_row(row: ManifestRow, store: TableStore) -> str | None:
+def check_row(row: ManifestRow, store: TableStore, names: ColumnNames = ColumnNames()) -> str | None:
     """First problem of one manifest row, or None."""
     try:
         kind = TableType.parse(row.get("table_type"))
@@ -67,11 +67,11 @@ def check_row(row: ManifestRow, store: TableStore) -> str | None:
         return "bad_type"
     if kind.insert_only and row.partition_id() is None:
         return "no_partition"
-    source_name, target_name = row.get("src_datastore_nm"), row.target
-    source = store.read(source_name) if source_name else None
+    spec = row.spec()
+    source = store.read(spec.source_name) if spec.source_table else None
     if source is None:
         return "no_source"
-    target = store.read(target_name) if target_name else None
+    target = store.read(spec.target_name) if spec.target_table else None
     if target is None:
         return "no_target"
     source_key, target_key = row.get("src_datastore_hashkey_nm"), row.get("tgt_datastore_hashkey_nm")
@@ -80,20 +80,22 @@ def check_row(row: ManifestRow, store: TableStore) -> str | None:
     if not _has(target.columns, target_key):
         return "no_target_key"
     if kind is TableType.MULTI_ACTIVE_SATELLITE:
-        sub = ControlColumns().sub_sequence
-        if not _has(source.columns, sub):
+        sub = names.controls.sub_sequence
+        if not _has(source.columns, names.sources.get(sub, sub)):
             return "no_source_key"
         if not _has(target.columns, sub):
             return "no_target_key"
     # The source key feeds the target key even when their names differ.
-    renamed = source.withColumnRenamed(source_key, target_key) if source_key != target_key else source
-    if missing_columns(renamed.schema, target.schema):
+    if missing_columns(source.schema, target.schema, {target_key: source_key, **names.sources}):
         return "missing_column"
     return None
 
 
-def validate_manifest(rows: Sequence[ManifestRow], store: TableStore) -> list[RowCheck]:
-    return [RowCheck(r.row_no, r.target, check_row(r, store)) for r in rows]
+def validate_manifest(
+    rows: Sequence[ManifestRow], store: TableStore, names: Mapping[str, ColumnNames] | None = None
+) -> list[RowCheck]:
+    """Check every row; ``names`` as in :func:`run_manifest`."""
+    return [RowCheck(r.row_no, r.target, check_row(r, store, (names or {}).get(r.target, ColumnNames()))) for r in rows]
 
 
 def validation_frame(spark: SparkSession, checks: Sequence[RowCheck]) -> DataFrame:
@@ -118,15 +120,18 @@ def run_manifest(
     run_id: str | None = None,
     max_loads: int | None = None,
     parallelism: int = 8,
+    names: Mapping[str, ColumnNames] | None = None,
 ) -> list[LoadResult]:
     """Validate, then load every row; return one result per row in manifest order.
 
     ``run_id`` names the run: loads already committed under it are skipped
-    (their result has ``path`` set and counts of -1).  ``max_loads`` stops the
-    run after that many new loads, to be finished by a later call with the
-    same ``run_id``.
+    and reported with the counts they had.  ``max_loads`` stops the run after that
+    many new loads, to be finished by a later call with the same ``run_id``.
+    ``names`` gives, by target table, the column names of targets that name them
+    unlike the usual ones or unlike their source.
     """
-    checks = validate_manifest(rows, store)
+    names = names or {}
+    checks = validate_manifest(rows, store, names)
     if any(c.error for c in checks):
         raise ManifestError(checks)
     run_id = run_id or new_run_id()
@@ -135,7 +140,7 @@ def run_manifest(
 
     by_target: "OrderedDict[str, list[ManifestRow]]" = OrderedDict()
     for row in rows:
-        by_target.setdefault(row.target, []).append(row)
+        by_target.setdefault(row.spec().target_name, []).append(row)
 
     done: dict[int, LoadResult] = {}
     pending: list[ManifestRow] = []
@@ -144,7 +149,14 @@ def run_manifest(
         for row in target_rows:
             version = tags.get(_tag(run_id, row.row_no))
             if version is not None:
-                done[row.row_no] = LoadResult(target, row.spec().table_type.value, -1, -1, version.path)
+                spec = row.spec()
+                done[row.row_no] = LoadResult(
+                    spec.target_table,
+                    spec.table_type.value,
+                    **store.counts(version),
+                    path=version.path,
+                    target_dataset=spec.target_dataset,
+                )
             else:
                 pending.append(row)
     pending.sort(key=lambda r: r.row_no)
@@ -158,7 +170,9 @@ def run_manifest(
             if row.row_no not in allowed:
                 continue
             try:
-                out.append((row.row_no, load_table(spark, row.spec(), store, tag=_tag(run_id, row.row_no))))
+                called = names.get(row.target, ColumnNames())
+                tag = _tag(run_id, row.row_no)
+                out.append((row.row_no, load_table(spark, row.spec(), store, called.controls, called.sources, tag=tag)))
             except Exception as exc:  # reported together after all loads
                 out.append((row.row_no, exc))
         return out

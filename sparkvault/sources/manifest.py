@@ -7,10 +7,11 @@ rows are brought to the driver; table data never is.
 
 from __future__ import annotations
 
+import csv
+import io
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from sparkvault.model import LoadSpec, TableType
 
@@ -67,9 +68,11 @@ class ManifestRow:
         )
 
 
+def parse_manifest(text: str) -> list[ManifestRow]:
+    """The rows of a manifest's CSV text (header required), numbered from 1, header excluded."""
+    return [ManifestRow(i, values) for i, values in enumerate(csv.DictReader(io.StringIO(text)), start=1)]
+
+
 def read_manifest(spark: SparkSession, path: str) -> list[ManifestRow]:
-    """Read a manifest CSV (header required); rows are numbered from 1, header excluded."""
-    header = spark.read.option("header", True).csv(path).columns
-    schema = StructType([StructField(c, StringType(), True) for c in header])
-    rows = spark.read.option("header", True).schema(schema).csv(path).collect()
-    return [ManifestRow(i + 1, row.asDict()) for i, row in enumerate(rows)]
+    """Read a manifest CSV from any file system that Spark reads."""
+    return parse_manifest(spark.read.text(path, wholetext=True).first()[0])

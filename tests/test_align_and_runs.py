@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sparkvault.model import LoadSpec, TableType
+from sparkvault.model import ColumnNames, ControlColumns, LoadSpec, TableType
 from sparkvault.operators.align import AlignmentError, align
 from sparkvault.plans.load import LoadError, load_table
 from sparkvault.plans.manifest_run import ManifestError, ManifestRunError, run_manifest, validate_manifest
@@ -112,9 +112,9 @@ def test_failed_load_writes_nothing_and_others_still_run(spark):
         run_manifest(spark, read_manifest(spark, path), store)
     assert [f[1] for f in err.value.failures] == ["sat"]
     assert [r.target_table for r in err.value.results] == ["hub"]
-    assert store.current_version("sat") is None
-    assert store.read("sat").count() == 2
-    assert store.read("hub").count() == 4
+    assert store.current_version("v.sat") is None
+    assert store.read("v.sat").count() == 2
+    assert store.read("v.hub").count() == 4
 
 
 def test_validation_reports_the_first_problem_of_each_row(spark):
@@ -151,12 +151,12 @@ def test_restart_skips_finished_loads(spark):
     first = run_manifest(spark, rows, store, run_id="r1", max_loads=1)
     assert [r.target_table for r in first] == ["hub"]
     second = run_manifest(spark, rows, store, run_id="r1")
-    assert [(r.target_table, r.inserted) for r in second] == [("hub", -1), ("sat", 1)]
+    assert [(r.target_table, r.inserted) for r in second] == [("hub", 2), ("sat", 1)]
     third = run_manifest(spark, rows, store, run_id="r1")
-    assert all(r.inserted == -1 for r in third)
+    assert third == second
     # The NULL-key hub row went in once, not once per attempt.
-    assert store.read("hub").where(F.col("kh").isNull()).count() == 1
-    assert store.read("sat").where("ai_current_flag = 1").count() == 2
+    assert store.read("v.hub").where(F.col("kh").isNull()).count() == 1
+    assert store.read("v.sat").where("ai_current_flag = 1").count() == 2
 
 
 def test_first_load_creates_the_target(spark):
@@ -219,7 +219,7 @@ def test_satellite_loads_read_and_rewrite_only_current_rows(spark):
         assert table.schema == spark.createDataFrame([], schema).schema
         assert Counter(tuple(r) for r in table.collect()) == Counter(want)
     # The second version's history slice holds only what that load closed or added as non-current.
-    history = spark.read.parquet(f"{result.path}/part=h")
+    history = spark.read.parquet(f"{result.path}/sparkvault_slice=history")
     assert Counter(tuple(r) for r in history.collect()) == Counter([("A", "a2", 0, "s1")])
     assert spec.table_type.versioned
 
@@ -237,7 +237,7 @@ def test_one_manifest_can_load_a_target_twice_in_row_order(spark):
     results = run_manifest(spark, rows, store)
     # The second row sees the first: C is now held for system 1, so only E goes in.
     assert [(r.target_table, r.inserted) for r in results] == [("hub", 2), ("hub", 1)]
-    assert store.read("hub").count() == 2 + 2 + 1
+    assert store.read("v.hub").count() == 2 + 2 + 1
 
 
 def test_satellite_manifests_may_omit_the_partition_column(spark):
@@ -251,3 +251,57 @@ def test_satellite_manifests_may_omit_the_partition_column(spark):
     rows = read_manifest(spark, path)
     assert rows[0].partition_id() is None
     assert rows[0].spec().table_type is TableType.LINK_SATELLITE
+
+
+def test_satellite_keeps_a_column_named_like_a_partition_and_its_schema_when_emptied(spark):
+    root = _scratch()
+    schema = "kh string, ah_checksum string, ai_current_flag int, part string"
+    store = TableStore(spark, f"{root}/out")
+    store.write_split("sat", spark.createDataFrame([("A", "a", 1, "x")], schema), F.col("ai_current_flag") == 1)
+    assert store.read("sat").collect() == [("A", "a", 1, "x")]
+    store.write("sat", spark.createDataFrame([], schema))
+    store.write_split("sat", spark.createDataFrame([], schema), F.col("ai_current_flag") == 1)
+    assert store.read("sat").columns == ["kh", "ah_checksum", "ai_current_flag", "part"]
+    assert store.read("sat").count() == 0
+    # The next load takes the table's columns, not those of its source.
+    spark.createDataFrame([("B", "b", 1, "y", 5)], schema + ", extra int").write.parquet(f"{root}/in/stage.parquet")
+    store = TableStore(spark, f"{root}/out", base=f"{root}/in")
+    assert load_table(spark, LoadSpec("stage", "kh", "sat", "kh", TableType.SATELLITE), store).inserted == 1
+    assert store.read("sat").collect() == [("B", "b", 1, "y")]
+
+
+def test_tables_of_one_name_in_two_datasets_stay_apart(spark):
+    root = _scratch()
+    _tables(spark, f"{root}/ours")
+    spark.createDataFrame([("C", 1, "t")], "kh string, ai_src_system int, note string") \
+        .write.parquet(f"{root}/theirs/hub.parquet")
+    rows = read_manifest(spark, _manifest(root, [
+        ["p", "ours", "hub_stage", "kh", "ours", "hub", "kh", "1", "hub"],
+        ["p", "ours", "hub_stage", "kh", "theirs", "hub", "kh", "1", "hub"],
+    ]))
+    store = TableStore(spark, f"{root}/out", base={"ours": f"{root}/ours", "theirs": f"{root}/theirs"})
+    results = run_manifest(spark, rows, store)
+    assert [(r.target_dataset, r.inserted) for r in results] == [("ours", 2), ("theirs", 2)]
+    assert {r.kh for r in store.read("theirs.hub").collect()} == {"C", "A", None}
+    assert not store.exists("hub")
+
+
+def test_a_manifest_loads_targets_with_other_column_names(spark):
+    root = _scratch()
+    spark.createDataFrame(
+        [("A", 1, "a1", 1, "x"), ("A", 2, "a2", 1, "y")],
+        "k string, slot int, ah_checksum string, live int, remark string",
+    ).write.parquet(f"{root}/sat.parquet")
+    spark.createDataFrame(
+        [("A", 1, "a9", 1, "z")], "kh string, ax_sub_sequence int, ah_checksum string, ai_current_flag int, note string"
+    ).write.parquet(f"{root}/stage.parquet")
+    rows = read_manifest(spark, _manifest(root, [["p", "", "stage", "kh", "", "sat", "k", "", "sat_subseq"]]))
+    store = TableStore(spark, f"{root}/out", base=root)
+    assert [c.error for c in validate_manifest(rows, store)] == ["no_target_key"]
+    names = ColumnNames(
+        ControlColumns(current_flag="live", sub_sequence="slot"),
+        {"live": "ai_current_flag", "slot": "ax_sub_sequence", "remark": "note"},
+    )
+    result, = run_manifest(spark, rows, store, names={"sat": names})
+    assert (result.inserted, result.closed) == (1, 1)
+    assert sorted(store.read("sat").collect()) == [("A", 1, "a1", 0, "x"), ("A", 1, "a9", 1, "z"), ("A", 2, "a2", 1, "y")]
