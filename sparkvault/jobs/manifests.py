@@ -92,9 +92,7 @@ def historical_replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "historical_replay_load", base=data_dir)
     target = store.read("txn_link_sat")
     source = align(store.read("txn_stage"), target.schema)
-    final = replay_by_day(
-        target, source, ["kh_wallet_transaction_detail"], cut_lineage=lambda df: df.checkpoint()
-    )
+    final = replay_by_day(target, source, ["kh_wallet_transaction_detail"])
     return spark.read.parquet(store.write("txn_link_sat", final, tag="replay"))
 
 

@@ -5,7 +5,7 @@ days in calendar order is the same as applying, for every key, that key's own
 load days in order.  The replay therefore runs in rounds: round ``i`` applies
 each key's ``i``-th load day.  The number of rounds is the largest number of
 distinct load days of one key (usually two or three), not the number of
-calendar days, and every round is one whole-table satellite load.  NULL-key
+calendar days, and every round is one satellite load of the keys replayed.  NULL-key
 rows are inserted whatever their day, so they all go in the first round.
 """
 
@@ -49,18 +49,22 @@ def replay_by_day(
     keys: Sequence[str],
     load_ts: str = "ad_load_ts",
     controls: ControlColumns = ControlColumns(),
-    cut_lineage=None,
 ) -> DataFrame:
     """Apply ``source`` (aligned to ``target``) to ``target`` day by day, per key in date order.
 
-    ``cut_lineage`` (e.g. ``DataFrame.checkpoint``) is applied to the state
-    after every round so that long replays keep a short plan.
+    Only current rows of replayed keys can change, so they alone go through the
+    rounds; each round reads its state several times and is therefore checkpointed.
     """
-    staged = replay_rounds(source, keys, load_ts)
-    if cut_lineage is not None:
-        staged = cut_lineage(staged)
+    staged = replay_rounds(source, keys, load_ts).checkpoint()
+    partitions = int(target.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rounds = staged.agg(F.max(_ROUND)).first()[0] or 0
-    state = target
+    is_current = F.col(controls.current_flag).eqNullSafe(1)
+    replayed = staged.select(*keys).distinct()
+    current = target.where(is_current)
+    untouched = target.where(~is_current).unionByName(
+        current.join(replayed, list(keys), "left_anti").select(*target.columns)
+    )
+    state = current.join(replayed, list(keys), "left_semi").select(*target.columns)
     for i in range(1, rounds + 1):
         day_rows = staged.where(F.col(_ROUND) == i).drop(_ROUND)
         state = strip_action(
@@ -69,6 +73,6 @@ def replay_by_day(
                 conflict_message=f"replay round {i}: several source rows of one load day for one changed current row",
             )
         )
-        if cut_lineage is not None:
-            state = cut_lineage(state)
-    return state
+        # A load's unions add partitions, which would multiply from round to round.
+        state = state.coalesce(partitions).checkpoint()
+    return untouched.unionByName(state)

@@ -39,7 +39,7 @@ def test_replay_equals_a_calendar_day_loop(spark):
     got = spark_rows(replay_by_day(t, s, ["kh"]))
     state = t
     for day in sorted({r[0] for r in s.select(utc_date("ad_load_ts")).collect()}):
-        state = strip_action(versioned_load(state, s.where(utc_date("ad_load_ts") == F.lit(day)), ["kh"]))
+        state = strip_action(versioned_load(state, s.where(utc_date("ad_load_ts") == F.lit(day)), ["kh"])).coalesce(4).checkpoint()
     assert got == spark_rows(state)
     conflicting = spark.createDataFrame([("A", "x", 1, _ts(1)), ("A", "y", 1, _ts(1, 2))], SAT)
     with pytest.raises(Exception, match="several source rows"):
