@@ -7,7 +7,7 @@ satellite loads must fail instead.
 
 import pytest
 
-from sparkvault.jobs import analytics, checks, graph, history, loads, manifests, sketches, streaming
+from sparkvault.jobs import analytics, checks, dimensions, graph, history, loads, manifests, partners, sketches, streaming
 from tests.compare import assert_same_rows, duckdb_views
 
 CASES = [
@@ -57,6 +57,9 @@ CASES = [
     (graph.same_as_closure, graph.MERCHANT_GROUPS_SQL),
     (graph.master_merchant_rollup, graph.MERCHANT_GROUP_VOLUME_SQL),
     (graph.account_merchant_components, graph.ACCOUNT_MERCHANT_COMPONENTS_SQL),
+    (dimensions.account_dimension_history, dimensions.ACCOUNT_HISTORY_SQL),
+    (dimensions.transaction_fact_load, dimensions.TRANSACTION_FACTS_SQL),
+    (partners.partner_merchant_resolution, partners.PARTNER_MERCHANTS_SQL),
     (streaming.streaming_hourly_volume, streaming.HOURLY_VOLUME_SQL),
     (streaming.streaming_account_sessions, streaming.ACCOUNT_SESSIONS_SQL),
 ]
