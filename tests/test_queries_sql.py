@@ -7,7 +7,7 @@ satellite loads must fail instead.
 
 import pytest
 
-from sparkvault.jobs import analytics, checks, dimensions, graph, history, loads, manifests, partners, sketches, streaming
+from sparkvault.jobs import analytics, checks, dimensions, graph, history, loads, manifests, partners, repair, sketches, streaming
 from tests.compare import assert_same_rows, duckdb_views
 
 CASES = [
@@ -60,6 +60,7 @@ CASES = [
     (dimensions.account_dimension_history, dimensions.ACCOUNT_HISTORY_SQL),
     (dimensions.transaction_fact_load, dimensions.TRANSACTION_FACTS_SQL),
     (partners.partner_merchant_resolution, partners.PARTNER_MERCHANTS_SQL),
+    (repair.satellite_history_repair, repair.REPAIRED_VERSIONS_SQL),
     (streaming.streaming_hourly_volume, streaming.HOURLY_VOLUME_SQL),
     (streaming.streaming_account_sessions, streaming.ACCOUNT_SESSIONS_SQL),
 ]
