@@ -48,7 +48,8 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*+>?|(?P<text>[^<]++|<)",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
+#: One attribute: its name and its whole value.
+_ATTRIBUTE = re.compile(r"([^\s/>=]++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]++))?")
 
 
 @dataclass
@@ -84,8 +85,8 @@ def _open(tag: str, attributes: str, parent: _Element | None) -> _Element:
     e.link |= tag == "a"
     e.boilerplate |= tag in _BOILERPLATE_TAGS or (tag == "header" and not e.article)
     if "=" in attributes or "hidden" in attributes:
-        for name, value in _ATTRIBUTE.findall(attributes):
-            name, value = name.lower(), value.strip("\"'").lower()
+        for name, value in _ATTRIBUTE.findall(attributes.lower()):
+            value = value.strip("\"'")
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
                 e.hidden = True
             elif name == "role":

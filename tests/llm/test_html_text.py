@@ -41,6 +41,19 @@ def test_open_tags_references_and_blanks():
     assert main_text("<article>" + "<div>" * 3000 + "deep " * 20) == ("deep " * 20).strip()
 
 
+def test_attribute_values_are_not_names():
+    for start, text in {
+        '<p>Read <a href="/the-hidden-cost">of the cost</a> of it': "Read of the cost of it",
+        '<p title="a hidden door">Behind the door': "Behind the door",
+        '<p data-hidden="false">Still in sight': "Still in sight",
+        "<p><a href=/find?x=1&id=search>A link</a> begins this": "A link begins this",
+        '<p><a href="/find?id=search&class=ad">A link</a> begins this': "A link begins this",
+    }.items():
+        assert main_text(f"<article>{start}, and more words follow here.</p></article>") == f"{text}, and more words follow here."
+    for attribute in ("hidden", 'HIDDEN=""', "title='x'hidden", 'aria-hidden="true"', "style='color: red; display:none'"):
+        assert main_text(f"<article><p {attribute}>Never seen by any reader.</p><p>Seen.</p></article>") == "Seen."
+
+
 def test_delivered_pages(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     rows = extract_text(pages).join(pages.select("page_id", "html"), "page_id").collect()
