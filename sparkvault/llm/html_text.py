@@ -40,7 +40,15 @@ _BOILERPLATE_WORDS = set(
     "breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer copyright comment comments reply replies "
     "respond discussion disqus share sharing social related recommended recommendations trending popular search form".split()
 )
+#: Those of them that sections of an article are called as well.
+_AMBIGUOUS_WORDS = set(
+    "alert alerts consent cookies copyright discussion form navigation notice notices notification notifications popular "
+    "promotion recommendations related replies reply respond search sharing social subscription trending".split()
+)
 _CONTENT_WORDS = set("article post entry story content body text main".split())
+#: Words by which a name tells what else is on the page, as in "has-sidebar".
+_BESIDES = set("has with without no".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<silent>{_SILENT})(?=[\s/>])[^>]*+>.*?(?:</(?P=silent)\s*+>|\Z)"
@@ -62,6 +70,7 @@ class _Element:
     article: bool = False
     heading: bool = False
     hint: float = 0.0
+    clutter: float = 0.0
     link: bool = False
 
 
@@ -75,15 +84,28 @@ class Block:
         return " ".join("".join(self.pieces).split())
 
 
+def _clutter(names: str, in_article: bool) -> float:
+    """How much the names in a class or id speak for boilerplate, as log odds."""
+    most = 0.0
+    for name in names.split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        found = {w for w in words if w in _BOILERPLATE_WORDS or w == "header" and not in_article}
+        # "content-sidebar-wrap" wraps the content, while "post-comments" are comments.
+        wraps = words and words[0] in _CONTENT_WORDS and words[-1] not in found
+        if found and not wraps and not _BESIDES.intersection(words):
+            most = max(most, 1.5 if found <= _AMBIGUOUS_WORDS else 9.0)
+    return most
+
+
 def _open(tag: str, attributes: str, parent: _Element | None) -> _Element:
     e = _Element(tag, parent, parent.depth + 1 if parent else 0)
     if parent:
         e.boilerplate, e.hidden, e.article, e.heading = parent.boilerplate, parent.hidden, parent.article, parent.heading
-        e.hint, e.link = parent.hint, parent.link
-    e.article |= tag in ("article", "main")
-    e.heading |= tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+        e.hint, e.link, e.clutter = parent.hint, parent.link, parent.clutter
+    begins = tag in ("article", "main")
+    e.heading |= tag in _HEADINGS
     e.link |= tag == "a"
-    e.boilerplate |= tag in _BOILERPLATE_TAGS or (tag == "header" and not e.article)
+    own = ""
     if "=" in attributes or "hidden" in attributes:
         for name, value in _ATTRIBUTE.findall(attributes.lower()):
             value = value.strip("\"'")
@@ -91,11 +113,15 @@ def _open(tag: str, attributes: str, parent: _Element | None) -> _Element:
                 e.hidden = True
             elif name == "role":
                 e.boilerplate |= value in _ROLES
-                e.article |= value in ("main", "article")
+                begins |= value in ("main", "article")
             elif name in ("class", "id") and tag not in ("html", "body", "article", "main"):
-                words = set(re.split(r"[^a-z]+", value))
-                e.boilerplate |= bool(words & _BOILERPLATE_WORDS) or ("header" in words and not e.article)
-                e.hint += bool(words & _CONTENT_WORDS)
+                e.hint += not _CONTENT_WORDS.isdisjoint(re.split(r"[^a-z]+", value))
+                if name == "class" or tag not in _HEADINGS:  # a heading's id repeats its words
+                    own += f" {value}"
+    e.article |= begins
+    e.boilerplate |= tag in _BOILERPLATE_TAGS or (tag == "header" and not e.article)
+    # What the parts around an article are called says nothing about the article.
+    e.clutter = 0.0 if begins else max(e.clutter, _clutter(own, e.article)) if own else e.clutter
     return e
 
 
@@ -145,9 +171,12 @@ def blocks(page: str) -> list[Block]:
 def _price(block: Block, text: str) -> float:
     """How much likelier content than boilerplate a block is, as log odds."""
     e, words = block.element, text.count(" ") + 1
-    odds = min(words / 10, 3.0) - 1.0 - 4.0 * min(block.linked / max(len(text), 1), 1.0)
+    linked = min(block.linked / max(len(text), 1), 1.0)
+    odds = min(words / 10, 3.0) - 1.0 - 4.0 * linked
     odds += 4.0 * e.article + min(e.hint, 2.0) + 1.0 * e.heading
-    return odds - 20.0 * e.boilerplate
+    # Long text without links is rarely clutter, whatever the parts around it are called.
+    odds += min(max(words * (1.0 - linked) - 40, 0.0) / 10, 8.0)
+    return odds - e.clutter - 20.0 * e.boilerplate
 
 
 def _distance(a: _Element, b: _Element, most: int = 8) -> int:

@@ -41,6 +41,22 @@ def test_open_tags_references_and_blanks():
     assert main_text("<article>" + "<div>" * 3000 + "deep " * 20) == ("deep " * 20).strip()
 
 
+def test_names_of_wrappers_and_sections():
+    text = "\n".join(STORY)
+    side = '<div class="sidebar"><p>The ten most read stories of this week.</p></div>'
+    for name in ("content-sidebar-wrap", "has-sidebar", "sidebar-layout", "page with-comments"):
+        for tag in ("article", "main", 'div role="main"'):
+            page = f'<body><div class="{name}"><{tag}><h1>{STORY[0]}</h1>{P}</{tag.split()[0]}></div>{side}</body>'
+            assert main_text(page) == text, page
+    for name in ("content-sidebar-wrap", "has-sidebar"):
+        assert main_text(f'<div class="{name}"><div class="post"><h1>{STORY[0]}</h1>{P}</div>{side}</div>') == text
+    for start in ('<section id="discussion"><h2>', '<section><h2 id="related-work">', '<section id="search"><h2 id="comments">'):
+        assert main_text(f"<article>{start}{STORY[0]}</h2>{P}</section></article>") == text, start
+    long = "The water kept rising through the night and nobody slept. " * 15
+    assert main_text(f'<div class="sidebar-right"><p>{long}</p></div>') == long.strip()
+    assert main_text(f'<div class="sidebar-right"><p>{long[:100]}</p></div>') == ""
+
+
 def test_attribute_values_are_not_names():
     for start, text in {
         '<p>Read <a href="/the-hidden-cost">of the cost</a> of it': "Read of the cost of it",
