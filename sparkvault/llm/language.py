@@ -6,6 +6,10 @@ more often the languages with the bit set use it than the others do, which
 needs only n-gram counts by language: one aggregate over all labelled texts.
 A text gets the language whose codeword its predicted bits lose least against,
 bits that tell the languages apart well counting more.
+
+That only compares the languages learned.  Whether a text is in any of them is
+told by how likely its runs of three letters are in the language found, against
+how likely they are in the texts that taught it.
 """
 
 from __future__ import annotations
@@ -23,12 +27,19 @@ from sparkvault.llm.words import column_buffers, pieces
 UNDETERMINED = "und"
 #: Texts whose best language is less likely than this are ambiguous.
 LEAST_SCORE = 0.4
+#: Texts whose runs are less likely than usual by this many standard deviations of a single run are in another language.
+MOST_MISFIT = 1.25
+#: Short texts may lie lower by this many standard errors.
+_SLACK = 4.0
 
 #: Buckets for runs of one, two and three bytes.
 _SIZES = (1 << 8, 1 << 13, 1 << 14)
 _STARTS = np.cumsum([0, *_SIZES])
 BUCKETS = int(_STARTS[-1])
 
+#: The bucket of three blanks, which are in no language.
+_BLANK = int(np.uint32(0x202020 * 0x9E3779B1 & 0xFFFFFFFF) >> np.uint32(32 - 14))
+
 _LETTER = np.full(256, 0x20, dtype=np.uint8)  # other characters than letters are blanks
 for _c in (*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)):
     _LETTER[_c] = _c
@@ -95,6 +106,10 @@ class LanguageModel:
     codes: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
+    #: For each language the log share of each run of three, and the mean and deviation of these over its own texts.
+    likely: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
 
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest language of each row of bit margins (1: typical of the bit) and its likelihood."""
@@ -104,6 +119,15 @@ class LanguageModel:
         odds = np.exp(loss.min(axis=1, keepdims=True) - loss)
         return loss.argmin(axis=1), 1 / odds.sum(axis=1)
 
+    def fits(self, langs: np.ndarray, run: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether each text, of which ``run`` has the runs of three from ``starts`` on, is typical of its language."""
+        if not len(self.langs) or not len(starts):
+            return np.ones(len(starts), dtype=bool)
+        lengths = np.diff(np.append(starts, len(run)))
+        n = np.maximum(np.add.reduceat((run != _BLANK).astype(np.int64), starts), 1)
+        found = np.add.reduceat(self.likely[np.repeat(langs, lengths), run], starts, dtype=np.float64) / n
+        return found >= self.usual[langs] - self.spread[langs] * (MOST_MISFIT + _SLACK / np.sqrt(n))
+
 
 def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Learn from all rows that have a text and a language.
@@ -133,13 +157,20 @@ def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") ->
         scale = max(float(np.median(typical)), 1e-9)
         weights[:, b] = odds / scale
         trust[b] = max(float(typical.min()) / scale, 0.05)
-    return LanguageModel(langs, codes, weights, trust / trust.sum() * 7 if bits else trust)
+    own = seen[:, _STARTS[2] :].copy()
+    own[:, _BLANK] = 0
+    likely = np.log((own + 0.5) / (own + 0.5).sum(axis=1, keepdims=True))
+    likely[:, _BLANK] = 0
+    n = np.maximum(own.sum(axis=1), 1)
+    usual = (own * likely).sum(axis=1) / n
+    spread = np.sqrt(np.maximum((own * likely**2).sum(axis=1) / n - usual**2, 0))
+    return LanguageModel(langs, codes, weights, trust / trust.sum() * 7 if bits else trust, likely.astype(np.float32), usual, spread)
 
 
 def _identified(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBatch]:
     model = sent.value
     for batch in batches:
-        best, score = [], []
+        best, score, fits = [], [], []
         for _, starts, runs in _grams(batch.column("text")):
             lengths = np.diff(np.append(starts, len(runs[0])))
             sums = np.zeros((len(starts), model.weights.shape[1]))
@@ -149,6 +180,7 @@ def _identified(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBa
             at, likely = model.decode(sums / lengths[:, None])
             best += at.tolist()
             score += likely.tolist()
+            fits += model.fits(at, runs[2], starts).tolist()
         kept = [c for c in batch.schema.names if c not in ("text", "has_letter")]
         known = [bool(x) and bool(model.langs) for x in batch.column("has_letter").to_pylist()]
         langs = [model.langs[i] if k else UNDETERMINED for i, k in zip(best, known)]
@@ -157,19 +189,14 @@ def _identified(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBa
                 *(batch.column(c) for c in kept),
                 pa.array(langs, pa.string()),
                 pa.array([s if k else 0.0 for s, k in zip(score, known)], pa.float64()),
+                pa.array(fits, pa.bool_()),
             ],
-            names=[*kept, "lang_pred", "score"],
+            names=[*kept, "lang_pred", "score", "fits"],
         )
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of each row's text: the id, ``lang_pred``, ``score``, ``ambiguous`` and ``text_key``.
-
-    ``lang_pred`` is ``und``, with a score of 0, where the text is NULL or has
-    no letter, or where no language was learned.  ``score`` is the likelihood
-    of the language among those learned; below ``LEAST_SCORE`` the text is
-    ambiguous.
-    """
+def _judged(docs: DataFrame, model: LanguageModel, id_col: str, text_col: str) -> DataFrame:
+    """What ``identify`` returns, and whether the text ``fits`` the language found."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(
         F.col(id_col).alias("id"),
@@ -177,16 +204,27 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         F.coalesce(F.lower(text_col), F.lit("")).alias("text"),
         F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("has_letter"),
     )
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, text_key bigint, lang_pred string, score double"
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, text_key bigint, lang_pred string, score double, fits boolean"
     found = rows.mapInArrow(lambda batches: _identified(batches, sent), schema)
     return found.select(
-        F.col("id").alias(id_col), "lang_pred", "score", (F.col("score") < LEAST_SCORE).alias("ambiguous"), "text_key"
+        F.col("id").alias(id_col), "lang_pred", "score", (F.col("score") < LEAST_SCORE).alias("ambiguous"), "text_key", "fits"
     )
 
 
+def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The language of each row's text: the id, ``lang_pred``, ``score``, ``ambiguous`` and ``text_key``.
+
+    ``lang_pred`` is ``und``, with a score of 0, where the text is NULL or has
+    no letter, or where no language was learned.  ``score`` is the likelihood
+    of the language among those learned; below ``LEAST_SCORE`` the text is
+    ambiguous.
+    """
+    return _judged(docs, model, id_col, text_col).drop("fits")
+
+
 def in_known_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages learned, without doubt."""
-    doubtful = identify(docs, model, id_col, text_col).where("ambiguous")
+    doubtful = _judged(docs, model, id_col, text_col).where("ambiguous OR NOT fits")
     named = doubtful.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).distinct()
     same = docs[id_col].eqNullSafe(named["_id"]) & (F.xxhash64(docs[text_col]) == named["_key"])
     return docs.join(named, same, "left_anti")

@@ -1,5 +1,7 @@
 """Held-out accuracy of language identification, and odd texts."""
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -16,6 +18,20 @@ def test_held_out_accuracy(spark, sf001):
     assert in_known_language(docs, model).count() > 0.99 * docs.count()
 
 
+def test_texts_in_languages_not_learned_go(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("length(text) > 40")
+    rnd = random.Random(3)
+    # Gibberish made up for this test.
+    noise = [(-i, "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz    ", k=300)), "none", "x", 300) for i in range(1, 21)]
+    docs = docs.unionByName(spark.createDataFrame(noise, docs.schema)).cache()
+    given = dict(docs.groupBy("lang").count().collect())
+    for learned in (["de"], ["en", "es"], ["de", "en", "fr"]):
+        left = dict(in_known_language(docs, fit(docs.where(F.col("lang").isin(learned)))).groupBy("lang").count().collect())
+        for lang, n in given.items():
+            kept = left.get(lang, 0) / n
+            assert kept > 0.98 if lang in learned else kept < 0.05, (learned, lang, kept)
+
+
 def test_odd_texts(spark):
     schema = "doc_id bigint, text string, lang string, score double"
     rows = [(i, "der und die das nicht " * 5, "de", None) for i in range(5)]
