@@ -4,18 +4,20 @@ Every source's documents are dealt into blocks of equal size.  A source of
 weight w releases its j-th block at slot floor(j / w) and needs it placed by
 slot ceil((j + 1) / w); always placing the released block with the earliest
 deadline meets all deadlines, so at every slot each source is less than one
-block away from its share.  With weights in whole parts of a period the order
-repeats, so one period is scheduled, and the slot of any block of any source
-follows from it by arithmetic.
+block away from its share.  Weights are taken as they are, as fractions of whole
+numbers, so this holds however many blocks there are.
 
 When a source runs out, the weights of the others are scaled up and a new
-period is scheduled from there.  No row is dropped or repeated.
+schedule begins there.  No row is dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from array import array
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,49 +26,58 @@ from pyspark.sql.window import Window
 from sparkvault.plans.scratch import Scratch
 
 BLOCK_DOCS = 64
-#: Weights are rounded to this part of the whole, or to a tenth of an even share if that is less.
-PERIOD = 1000
+#: Blocks whose slots are sent to the workers in one row.
+_SENT = 4096
 #: Documents of a source that are numbered together in one task.
 _NUMBERED = 4096
 
 
-def earliest_deadline_first(shares: list[int]) -> list[list[int]]:
-    """The slots of each source in one period, the sum of ``shares`` long."""
-    period = sum(shares)
-    slots: list[list[int]] = [[] for _ in shares]
+def earliest_deadline_first(shares: Sequence[int], blocks: Sequence[int] | None = None) -> list[array]:
+    """The slots of each source, up to where one that has no block left would be next.
+
+    Without ``blocks`` each source has as many as its share, which is one
+    period of the order.
+    """
+    blocks = shares if blocks is None else blocks
+    whole = sum(shares)
+    slots = [array("q") for _ in shares]
     waiting = [(0, i) for i, share in enumerate(shares) if share]
     heapq.heapify(waiting)
     ready: list[tuple[int, int]] = []
-    for slot in range(period):
+    slot = 0
+    while waiting or ready:
         while waiting and waiting[0][0] <= slot:
             _, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * period // shares[i]), i))
+            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * whole // shares[i]), i))
         _, i = heapq.heappop(ready)
+        if len(slots[i]) == blocks[i]:
+            break
         slots[i].append(slot)
-        if len(slots[i]) < shares[i]:
-            heapq.heappush(waiting, (len(slots[i]) * period // shares[i], i))
+        heapq.heappush(waiting, (len(slots[i]) * whole // shares[i], i))
+        slot += 1
     return slots
 
 
 def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple[str, int, int, int, int, list[int]]]:
-    """Stretches of constant weights, as ``(source, first block, blocks, first slot, period, slots in a period)``."""
+    """Stretches of constant weights, as ``(source, first block, blocks, first slot, slots in all, slots of the blocks)``.
+
+    A long stretch of a source comes in several rows.
+    """
     left = {s: n for s, n in blocks.items() if n > 0}
     done = dict.fromkeys(left, 0)
     out, start = [], 0
     while left:
         names = sorted(left)
-        parts = max(PERIOD, 10 * len(names))
-        total = sum(weights[s] for s in names)
-        shares = [max(1, round(parts * weights[s] / total)) for s in names]
-        slots = earliest_deadline_first(shares)
-        period = sum(shares)
-        end = min(left[s] // k * period + own[left[s] % k] for s, k, own in zip(names, shares, slots))
-        for s, k, own in zip(names, shares, slots):
-            placed = end // period * k + sum(x < end % period for x in own)
-            if placed:
-                out.append((s, done[s], placed, start, period, own))
-            done[s] += placed
-            left[s] -= placed
+        exact = [Fraction(weights[s]) for s in names]
+        scale = lcm(*(w.denominator for w in exact))
+        slots = earliest_deadline_first([int(w * scale) for w in exact], [left[s] for s in names])
+        end = sum(map(len, slots))
+        for s, own in zip(names, slots):
+            for a in range(0, len(own), _SENT):
+                part = own[a : a + _SENT].tolist()
+                out.append((s, done[s] + a, len(part), start, end, part))
+            done[s] += len(own)
+            left[s] -= len(own)
         left = {s: n for s, n in left.items() if n}
         start += end
     return out
@@ -90,8 +101,8 @@ def mix(
     ``weights`` gives each source a positive weight; without it, a source
     weighs the square root of its size.  NULL is a source of its own.  Which
     documents share a block is random but the same in every run; repeated rows
-    lie side by side and count once.  One count for each source reaches the
-    driver.
+    lie side by side and count once.  The driver gets one count for each source
+    and plans one slot for each block.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "mixing")
@@ -129,17 +140,10 @@ def mix(
     )
     stretches = spark.createDataFrame(
         schedule({s: -(-n // block_docs) for s, n in sizes.items()}, by_source),
-        "_source string, first bigint, n bigint, start bigint, period bigint, slots array<int>",
+        "_source string, first bigint, n bigint, start bigint, whole bigint, slots array<bigint>",
     )
-    share = F.size("slots")
-    placed = stretches.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)).alias("k")).select(
-        "_source",
-        (F.col("first") + F.col("k")).alias("_block"),
-        (
-            F.col("start")
-            + F.floor(F.col("k") / share).cast("bigint") * F.col("period")
-            + F.get("slots", (F.col("k") % share).cast("int"))
-        ).alias("mix_position"),
+    placed = stretches.select("_source", "first", "start", F.posexplode("slots").alias("k", "slot")).select(
+        "_source", (F.col("first") + F.col("k")).alias("_block"), (F.col("start") + F.col("slot")).alias("mix_position")
     )
     positions = numbered.join(placed, ["_source", "_block"]).select("_id", "_text_key", "_source", "_order", "mix_position")
     same = (

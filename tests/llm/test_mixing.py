@@ -1,6 +1,7 @@
 """Shares of the mixed order against the target weights, at every slot."""
 
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
@@ -24,6 +25,20 @@ def test_no_source_is_a_block_away_from_its_share(shares):
             assert abs(placed - (slot + 1) * share / period) < 1
 
 
+def test_exact_weights_hold_over_many_blocks():
+    weights = {"large": 1 / 3, "rare": 1 / 7000} | {f"s{i}": (2 / 3 - 1 / 7000) / 19 for i in range(19)}
+    total = sum(map(Fraction, weights.values()))
+    blocks = {s: round(60_000 * w) + 1 for s, w in weights.items()}
+    order = {}
+    for source, first, n, start, period, slots in schedule(blocks, weights):
+        order |= {start + k // len(slots) * period + slots[k % len(slots)]: source for k in range(n)}
+    placed = Counter()
+    for slot in range(59_000):
+        placed[order[slot]] += 1
+        if slot % 97 == 0 or slot > 58_900:
+            assert all(abs(placed[s] - (slot + 1) * w / total) < 1 for s, w in weights.items()), slot
+
+
 def test_every_block_has_its_slot():
     blocks = {"a": 700, "b": 30, "c": 1, "d": 55}
     got = []
