@@ -1,15 +1,15 @@
 """Personal data replaced by keyed surrogates of the same kind.
 
 Mail addresses, phone, card, account, identity and network numbers, access
-tokens and titled names are found by patterns.  Each distinct one gets a
+tokens and names are found by patterns.  Each distinct one gets a
 surrogate drawn from a keyed hash: the same everywhere for the same key, of the
 same length and punctuation, and for names of the same gender and script.  A
 surrogate that two originals would share, or that is itself an original, is
 drawn again, so different people stay different.
 
-Names are replaced word by word, and a name that a text introduces with a title
-is replaced wherever the text repeats it: "Mrs Anna Weber ... Weber" still
-speaks of one person.  All of it is DataFrame operations.
+A name is what follows a title, or a known first name with the capitalised words
+after it.  Names are replaced word by word, and wherever the text repeats them:
+"Anna Weber ... Weber" still speaks of one person.  All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkvault.llm.first_names import MEN, WOMEN
 from sparkvault.plans.scratch import Scratch, broadcast_if_small
 
 _PATTERNS = {
@@ -28,12 +29,26 @@ _PATTERNS = {
     "card": r"(?<![\p{L}0-9])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}0-9])",
     "identity": r"(?<![\p{L}0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}0-9-])",
     "phone": r"(?<![\p{L}0-9+])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,5}\)[ .-]?)?[0-9]{2,5}(?:[ .-]?[0-9]{2,5}){1,4}"
-    r"|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4})(?![\p{L}0-9])",
+    r"|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|\([2-9][0-9]{2}\) ?[0-9]{3}[ .-]?[0-9]{4}|[2-9][0-9]{9}"
+    # National numbers with a leading 0: area code and number, pairs of digits, or all in one.
+    r"|(?:\(0[1-9][0-9]{0,4}\) ?|0[1-9][0-9]{0,4}(?: ?/ ?|[ -]))(?:[0-9]{5,8}|[0-9]{3,4}[ -][0-9]{3,5}|[0-9]{2,3}(?:[ -][0-9]{2,3}){2,3})"
+    r"|0[1-9](?:[ .-][0-9]{2}){4}|0[1-9][0-9]{8,10})(?![\p{L}0-9])",
 }
 _WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Señorita|Sra|Госпожа|г-жа"
 _MEN = "Mr|Herr|Monsieur|Señor|Sr|Господин|г-н"
 _NAME = r"\p{Lu}\p{L}*(?:[’'-]\p{Lu}\p{L}*)*"
 _TITLED = rf"(?<!\p{{L}})(?:{_WOMEN}|{_MEN}|Dr|Prof)\.? {_NAME}(?: {_NAME}){{0,2}}"
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of the words, by their first letters so that few are tried at each place."""
+    by_letter: dict[str, list[str]] = {}
+    for word in sorted(words, reverse=True):
+        by_letter.setdefault(word[0], []).append(word[1:])
+    return "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items())
+
+
+_KNOWN = rf"(?=\p{{Lu}})(?<![\p{{L}}’'-])(?:{_any_of(WOMEN + MEN)})(?:-{_NAME})?(?!\p{{L}})(?: {_NAME}){{0,2}}"
 _CODES = "|".join(f"(?:{p})" for p in _PATTERNS.values())
 #: What a text is cut at: numbers and addresses, and words that may be names.
 _CUT = rf"{_CODES}|(?<!\p{{L}}){_NAME}"
@@ -61,6 +76,7 @@ def _may_have_some(text: Column) -> Column:
     found = text.contains("@") | text.rlike("[0-9][ .-]?[0-9]") | text.rlike("[0-9a-fA-F]{32}")
     for title in f"{_WOMEN}|{_MEN}|Dr|Prof".split("|"):
         found |= text.contains(title)
+    found |= text.rlike(_KNOWN)
     return F.coalesce(found, F.lit(False))
 
 
@@ -145,7 +161,7 @@ def _kind(found: Column) -> Column:
             "network": r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$",
             "card": r"^[0-9](?:[ -]?[0-9]){12,18}$",
             "identity": r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
-            "phone": r"^[+(0-9][0-9 .()-]+$",
+            "phone": r"^[+(0-9][0-9 .()/-]+$",
         }[name]
         kind = F.when(found.rlike(whole), F.lit(name)).otherwise(kind)
     return kind
@@ -166,20 +182,25 @@ def _shaped(found: str, surrogate: str) -> Column:
 
 
 def _names(texts: DataFrame) -> DataFrame:
-    """The words of titled names in each text, with the gender that the title gives to first names."""
+    """The words of names in each text, with the gender that a title or the first name itself gives to first names."""
     titled = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_TITLED), F.lit(0)))).alias("found"))
     words = F.slice(F.split("found", " "), 2, 3)
     gender = F.when(F.col("found").rlike(f"^(?:{_WOMEN})[. ]"), "woman").when(F.col("found").rlike(f"^(?:{_MEN})[. ]"), "man")
-    return (
-        titled.select("key", gender.alias("gender"), F.size(words).alias("n"), F.posexplode(words))
-        .select(
-            "key",
-            F.lower("col").alias("original"),
-            F.when(F.col("pos") < F.col("n") - 1, F.coalesce("gender", F.lit("name"))).otherwise("name").alias("kind"),
-        )
-        .groupBy("key", "original")
-        .agg(F.max("kind").alias("kind"))
+    titled = titled.select("key", gender.alias("gender"), F.size(words).alias("n"), F.posexplode(words)).select(
+        "key",
+        F.lower("col").alias("original"),
+        F.when(F.col("pos") < F.col("n") - 1, F.coalesce("gender", F.lit("name"))).otherwise("name").alias("kind"),
+    )
+    known = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_KNOWN), F.lit(0)))).alias("found"))
+    first = F.regexp_extract("col", r"^\p{L}+", 0)
+    known = known.select("key", F.posexplode(F.split("found", " "))).select(
+        "key",
+        F.lower("col").alias("original"),
+        F.when(F.col("pos") > 0, "name").when(first.isin(WOMEN), "woman").otherwise("man").alias("kind"),
     )
+    # A gender that is known anywhere in the text counts everywhere in it.
+    gendered = F.max(F.when(F.col("kind") != "name", F.col("kind")))
+    return titled.unionByName(known).groupBy("key", "original").agg(F.coalesce(gendered, F.lit("name")).alias("kind"))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -193,14 +214,14 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     maybe = _may_have_some(F.col(text_col))
     # Equal texts are treated once.
     texts = scratch.write(
-        docs.where(maybe).where(F.col(text_col).rlike(f"{_CODES}|{_TITLED}")).groupBy(F.md5(F.col(text_col)).alias("key")).agg(F.first(text_col).alias("text")), "texts"
+        docs.where(maybe).where(F.col(text_col).rlike(f"{_CODES}|{_TITLED}|{_KNOWN}")).groupBy(F.md5(F.col(text_col)).alias("key")).agg(F.first(text_col).alias("text")), "texts"
     )
     names = scratch.write(_names(texts), "names")
     found = texts.select("key", F.posexplode(F.regexp_extract_all("text", F.lit(_CUT), F.lit(0))).alias("pos", "found"))
     found = found.withColumn("kind", _kind(F.col("found")))
     plain = F.when(F.col("kind") == "network", F.col("found")).otherwise(F.lower(F.regexp_replace("found", _WORD_SIGN, "")))
     codes = found.where("kind IS NOT NULL").withColumn("original", plain)
-    # A word is replaced if a title introduces it anywhere in its text.
+    # A word is replaced if it is part of a name anywhere in its text.
     words = found.where("kind IS NULL").drop("kind").withColumn("original", F.lower("found"))
     named = words.join(names, ["key", "original"])
     mentions = scratch.write(

@@ -42,6 +42,25 @@ def test_originals_are_gone_and_the_form_stays(spark):
     assert people[2] == people[3] != people[5]
 
 
+def test_untitled_names_and_national_numbers(spark):
+    # People and numbers are invented for this test.
+    names = "Anna Weber lives in Bonn with Jean-Luc. Weber met Thomas, and Ольга Петрова came; Hannah's cat slept. Marked Annals."
+    numbers = ["(555)123-4567", "5551234567", "030 1234567", "020 7946 0958", "(030) 1234567", "0171/1234567", "01 23 45 67 89", "07911123456", "(212) 5550187"]
+    plain = "On 01.02.2024 or 2024-01-02 we sold 1700000000 and 0123 pieces, 12345678 in all, at 10:05 05-06."
+    rows = [(0, names, "")] + [(i, f"Call {n}, please.", "") for i, n in enumerate(numbers, 1)] + [(99, plain, "")]
+    got = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame(rows, SCHEMA), "k").collect()}
+    women, men = "(?:lia|nna|rina|tta)", "(?:ldo|nn|rik|tus)"
+    found = re.fullmatch(
+        rf"(\w+{women}) (\w+) lives in Bonn with Jean-Luc\. (\w+) met (\w+{men}), and (\w+) (\w+) came; (\w+{women})'s cat slept\. Marked Annals\.", got[0].text
+    )
+    assert found and found[2] == found[3] and not {"Anna", "Weber", "Thomas", "Ольга", "Петрова", "Hannah"} & set(found.groups()), got[0].text
+    for i, number in enumerate(numbers, 1):
+        text = got[i].text
+        assert got[i].n_replaced == 1 and number not in text, text
+        assert re.sub("[0-9]", "9", text) == re.sub("[0-9]", "9", f"Call {number}, please."), text
+    assert (got[99].text, got[99].n_replaced) == (plain, 0)
+
+
 def test_the_key_decides(spark):
     assert _run(spark) == _run(spark)
     assert _run(spark)[1] != _run(spark, "other")[1]
