@@ -7,10 +7,14 @@ it treats, if not said otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkvault.llm import decontamination, html_text, language, mixing, nearest, ngram_model, surrogates, warc
+from sparkvault.llm import (
+    decontamination, html_text, language, mixing, nearest, ngram_model, surrogates, token_counts, warc
+)
 from sparkvault.llm.folders import new_shared_folder
 from sparkvault.llm.near_duplicates import near_duplicates
 from sparkvault.llm.repeated_lines import cut_repeated_lines
@@ -87,3 +91,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document shares with the benchmark."""
     docs, items = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
     return decontamination.benchmark_hits(docs, items).drop("text_key")
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, vocabulary_file: str | None = None, budget: int = 1024
+) -> DataFrame:
+    """How many tokens every document has, and whether they are more than ``budget``.
+
+    ``vocabulary_file`` defaults to ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    prefixes = token_counts.prefix_tokens(spark, "text", vocabulary_file)
+    counted = _table(spark, data_dir, "documents").select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        token_counts.tokens_of_all(prefixes).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > budget)
