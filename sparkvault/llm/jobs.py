@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.llm import (
-    decontamination, html_text, language, mixing, nearest, ngram_model, surrogates, token_counts, warc
+    collocations, decontamination, html_text, language, mixing, nearest, ngram_model, surrogates, token_counts, warc
 )
 from sparkvault.llm.folders import new_shared_folder
 from sparkvault.llm.near_duplicates import near_duplicates
@@ -108,3 +108,8 @@ def document_token_counts(
         token_counts.tokens_of_all(prefixes).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > budget)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language in all documents."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))

@@ -55,6 +55,14 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def span_hashes(data: np.ndarray, at: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each ``at`` up to each ``to``, with A-Z lower-cased."""
+    up, down = _POWERS.to(len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_VALUES[data] * up, out=sums[1:])
+    return mix((sums[to] - sums[at]) * down[at])
+
+
 @dataclass
 class Words:
     """Word hashes of consecutive texts; text ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``."""
@@ -113,10 +121,7 @@ def hashed_words(column: pa.Array) -> Iterator[Words]:
         end = inside.copy()
         end[:-1] &= ~inside[1:] | edge[1:-1]
         at, to = np.flatnonzero(begin), np.flatnonzero(end)
-        up, down = _POWERS.to(len(data))
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[data] * up, out=sums[1:])
-        yield Words(first, mix((sums[to + 1] - sums[at]) * down[at]), np.searchsorted(at, starts))
+        yield Words(first, span_hashes(data, at, to + 1), np.searchsorted(at, starts))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,10 +131,11 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """
     n, counts = len(words.hashes), np.diff(words.bounds)
     texts = words.text_of_word()
-    total = np.zeros(max(n - size + 1, 0), dtype=np.uint64)
+    full = max(n - size + 1, 0)
+    total = np.zeros(full, dtype=np.uint64)
     factor = 1
     for i in range(size):
-        total += words.hashes[i : n - size + 1 + i] * np.uint64(factor)
+        total += words.hashes[i : i + full] * np.uint64(factor)
         factor = factor * _BASE & _MASK
     whole = texts[: len(total)] == texts[size - 1 :] if len(total) else np.zeros(0, dtype=bool)
     short = np.flatnonzero((counts > 0) & (counts < size))
