@@ -37,8 +37,8 @@ LONGEST = 4
 BITS_EACH, MOST_BITS = 16, 1 << 30
 #: Files of a bit map.
 _PARTS = 64
-#: Words that a task counts together.
-_WORDS = 2 << 20
+#: Bytes of text that are cut into words at once, and words that a task counts together.
+_BYTES, _WORDS = 3 << 20, 2 << 20
 _UNKNOWN = "und"
 
 _BREAK = np.zeros(256, dtype=bool)
@@ -89,7 +89,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ui
             texts = batch.column("text").filter(pa.compute.equal(languages.indices, code)).fill_null("")
             name = np.frombuffer(language.encode(), dtype=np.uint8)
             seed = span_hashes(name, np.array([0]), np.array([len(name)]))[0] if len(name) else np.uint64(0)
-            for first, last in pieces(column_buffers(texts)[1], 8 << 20):
+            for first, last in pieces(column_buffers(texts)[1], _BYTES):
                 yield language, seed, _Texts(texts.slice(first, last - first))
 
 
