@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkvault.functions.latest import latest_transactions, latest_transactions_sql
+from sparkvault.functions.latest import LATEST_TRANSACTIONS_SQL, latest_transactions
 from sparkvault.functions.time import utc_date, utc_month
 from sparkvault.sources.tables import read_table
 
@@ -19,8 +19,7 @@ _HOUR_MICROS = 3_600_000_000
 
 
 def _latest(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    wanted = list(dict.fromkeys(["transaction_id", "ad_load_ts", "ah_checksum", *columns]))
-    return latest_transactions(read_table(spark, data_dir, "txn_stage").select(*wanted), tiebreak=columns)
+    return latest_transactions(read_table(spark, data_dir, "txn_stage"), columns)
 
 
 def _peso_purchases(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -122,25 +121,20 @@ def spend_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the same results stated in SQL ---------------------------------------
 
-_DAILY = latest_transactions_sql(["kh_merchant", "event_ts", "currency", "txn_status", "amount"])
-_TOP = latest_transactions_sql(["kh_merchant", "currency", "txn_status", "amount"])
-_PURCHASES_MONTHLY = latest_transactions_sql(["txn_type", "txn_status", "currency", "kh_wallet_account", "event_ts", "amount"])
-_PURCHASES = latest_transactions_sql(["txn_type", "txn_status", "currency", "kh_wallet_account", "amount"])
-_DISPUTES = latest_transactions_sql(["kh_merchant", "is_disputed"])
 
 MERCHANT_DAILY_VOLUME_SQL = f"""SELECT kh_merchant, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_date, currency,
   CAST(count(*) AS BIGINT) AS n_txn, CAST(sum(amount) AS DECIMAL(28,2)) AS amount_sum
-FROM ({_DAILY}) WHERE txn_status = 'SETTLED' GROUP BY 1, 2, 3"""
+FROM ({LATEST_TRANSACTIONS_SQL}) WHERE txn_status = 'SETTLED' GROUP BY 1, 2, 3"""
 
 TOP_MERCHANTS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY amount_sum DESC, kh_merchant ASC NULLS LAST) AS INTEGER) AS rank,
   kh_merchant, amount_sum, n_txn FROM (
   SELECT kh_merchant, CAST(sum(amount) AS DECIMAL(28,2)) AS amount_sum, CAST(count(*) AS BIGINT) AS n_txn
-  FROM ({_TOP}) WHERE txn_status = 'SETTLED' AND currency = 'MXN' GROUP BY kh_merchant)
+  FROM ({LATEST_TRANSACTIONS_SQL}) WHERE txn_status = 'SETTLED' AND currency = 'MXN' GROUP BY kh_merchant)
 ORDER BY amount_sum DESC, kh_merchant ASC NULLS LAST LIMIT 10"""
 
 ACCOUNT_MONTHLY_SPEND_SQL = f"""SELECT kh_wallet_account, CAST(date_trunc('month', CAST(event_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
   CAST(count(*) AS BIGINT) AS n_txn, CAST(sum(amount) AS DECIMAL(28,2)) AS amount_sum, max(amount) AS amount_max
-FROM ({_PURCHASES_MONTHLY}) WHERE txn_type = 'PURCHASE' AND txn_status = 'SETTLED' AND currency = 'MXN' GROUP BY 1, 2"""
+FROM ({LATEST_TRANSACTIONS_SQL}) WHERE txn_type = 'PURCHASE' AND txn_status = 'SETTLED' AND currency = 'MXN' GROUP BY 1, 2"""
 
 LATE_TRANSACTIONS_SQL = """SELECT transaction_id, event_ts, ad_load_ts,
   (epoch_us(ad_load_ts) - epoch_us(event_ts)) / 3600000000.0 AS lag_hours
@@ -149,12 +143,12 @@ FROM txn_stage WHERE epoch_us(ad_load_ts) - epoch_us(event_ts) > 86400000000"""
 DISPUTE_RATES_SQL = f"""SELECT kh_merchant, CAST(count(*) AS BIGINT) AS n_labelled,
   CAST(count(*) FILTER (WHERE is_disputed) AS BIGINT) AS n_disputed,
   count(*) FILTER (WHERE is_disputed) / count(*) AS dispute_rate
-FROM ({_DISPUTES}) WHERE is_disputed IS NOT NULL GROUP BY kh_merchant"""
+FROM ({LATEST_TRANSACTIONS_SQL}) WHERE is_disputed IS NOT NULL GROUP BY kh_merchant"""
 
 LIVE_CURRENCY_STATUS_TOTALS_SQL = """SELECT currency, txn_status, CAST(count(*) AS BIGINT) AS n_rows, CAST(sum(amount) AS DECIMAL(28,2)) AS amount_sum
 FROM txn_link_sat WHERE ai_current_flag = 1 GROUP BY currency, txn_status"""
 
-SPEND_Z_SCORES_SQL = f"""WITH t AS (SELECT * FROM ({_PURCHASES})
+SPEND_Z_SCORES_SQL = f"""WITH t AS (SELECT * FROM ({LATEST_TRANSACTIONS_SQL})
   WHERE txn_type = 'PURCHASE' AND txn_status = 'SETTLED' AND currency = 'MXN'),
 s AS (SELECT kh_wallet_account, count(*) AS n, avg(CAST(amount AS DOUBLE)) AS mean, stddev_pop(CAST(amount AS DOUBLE)) AS sd,
       min(amount) AS lo, max(amount) AS hi FROM t GROUP BY kh_wallet_account)

@@ -10,15 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkvault.functions.latest import latest_transactions, latest_transactions_sql
+from sparkvault.functions.latest import LATEST_TRANSACTIONS_SQL, latest_transactions
 from sparkvault.plans.store import TableStore
 from sparkvault.sources.tables import read_table
 
 LOCATION = ["city", "state_code", "postal_code"]
 FINANCES = ["account_level", "credit_limit", "risk_band"]
-TRANSACTION_ORDER = [
-    "is_disputed", "kh_merchant", "kh_wallet_account", "event_ts", "amount", "currency", "txn_status", "txn_type"
-]
 
 
 def merged_history(satellites: dict[str, tuple[DataFrame, list[str]]], key: str, load_ts: str = "ad_load_ts") -> DataFrame:
@@ -73,8 +70,10 @@ def transaction_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = _account_history(spark, data_dir).select(
         F.col("kh_wallet_account").alias("account"), "valid_from", "valid_to", "state_code", "account_level", "risk_band"
     )
-    columns = ["transaction_id", "ad_load_ts", "ah_checksum", *TRANSACTION_ORDER]
-    transactions = latest_transactions(read_table(spark, data_dir, "txn_stage").select(*columns), TRANSACTION_ORDER)
+    transactions = latest_transactions(
+        read_table(spark, data_dir, "txn_stage"),
+        ["kh_wallet_account", "kh_merchant", "event_ts", "amount", "currency", "txn_status"],
+    )
     then = (
         (F.col("kh_wallet_account") == F.col("account"))
         & (F.col("valid_from") <= F.col("event_ts"))
@@ -113,6 +112,6 @@ FROM d WHERE before IS NULL OR before <> state"""
 
 TRANSACTION_FACTS_SQL = f"""SELECT t.transaction_id, t.kh_wallet_account, t.kh_merchant, t.event_ts, t.amount, t.currency,
   t.txn_status, a.state_code, a.account_level, a.risk_band
-FROM ({latest_transactions_sql(TRANSACTION_ORDER)}) t LEFT JOIN ({ACCOUNT_HISTORY_SQL}) a
+FROM ({LATEST_TRANSACTIONS_SQL}) t LEFT JOIN ({ACCOUNT_HISTORY_SQL}) a
   ON a.kh_wallet_account = t.kh_wallet_account AND a.valid_from <= t.event_ts
   AND (a.valid_to IS NULL OR a.valid_to > t.event_ts)"""

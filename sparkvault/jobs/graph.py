@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkvault.functions.latest import latest_transactions, latest_transactions_sql
+from sparkvault.functions.latest import LATEST_TRANSACTIONS_SQL, latest_transactions
 from sparkvault.operators.graph import connected_components, with_component_size
 from sparkvault.sources.tables import read_table
 
@@ -33,10 +33,8 @@ def same_as_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_merchant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled peso volume per merchant group, duplicates resolved through the same-as pairs."""
     groups = merchant_groups(spark, data_dir).select("kh_merchant", "group_key")
-    used = ["kh_merchant", "txn_status", "currency", "amount"]
     txn = latest_transactions(
-        read_table(spark, data_dir, "txn_stage").select("transaction_id", "ad_load_ts", "ah_checksum", *used),
-        tiebreak=used,
+        read_table(spark, data_dir, "txn_stage"), ["kh_merchant", "txn_status", "currency", "amount"]
     ).where((F.col("txn_status") == "SETTLED") & (F.col("currency") == "MXN") & F.col("kh_merchant").isNotNull())
     # Per merchant first: the group mapping then joins one row per merchant, not per transaction.
     per_merchant = txn.groupBy("kh_merchant").agg(
@@ -86,7 +84,7 @@ MERCHANT_GROUPS_SQL = _SAME_AS_REACH + """
 SELECT node AS kh_merchant, group_key, CAST(count(*) OVER (PARTITION BY group_key) AS BIGINT) AS group_size FROM g"""
 
 MERCHANT_GROUP_VOLUME_SQL = _SAME_AS_REACH + """,
-t AS (SELECT * FROM (""" + latest_transactions_sql(["kh_merchant", "txn_status", "currency", "amount"]) + """)
+t AS (SELECT * FROM (""" + LATEST_TRANSACTIONS_SQL + """)
   WHERE txn_status = 'SETTLED' AND currency = 'MXN' AND kh_merchant IS NOT NULL)
 SELECT coalesce(g.group_key, t.kh_merchant) AS group_key, CAST(count(DISTINCT t.kh_merchant) AS BIGINT) AS n_merchants,
   CAST(count(*) AS BIGINT) AS n_txn, CAST(sum(t.amount) AS DECIMAL(28,2)) AS amount_sum

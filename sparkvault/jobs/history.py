@@ -124,7 +124,7 @@ def transaction_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("ai_current_flag") == 1) & F.col("kh_wallet_transaction_detail").isNotNull()
     )
     live = current.groupBy("kh_wallet_transaction_detail").agg(
-        F.max_by(F.struct("txn_status", "amount"), F.struct("ad_load_ts", "ah_checksum")).alias("_sv_live")
+        F.max(F.struct("ad_load_ts", "ah_checksum", "txn_status", "amount")).alias("_sv_live")
     )
     return (
         first.join(accounts, "kh_wallet_account", "left")
@@ -271,7 +271,7 @@ TRANSACTION_BRIDGE_SQL = """WITH f AS (
   SELECT *, row_number() OVER (PARTITION BY kh_wallet_transaction_detail ORDER BY ad_load_ts, kh_merchant NULLS LAST, kh_wallet_account NULLS LAST) AS rn
   FROM txn_link WHERE kh_wallet_transaction_detail IS NOT NULL),
 live AS (
-  SELECT *, row_number() OVER (PARTITION BY kh_wallet_transaction_detail ORDER BY ad_load_ts DESC, ah_checksum DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY kh_wallet_transaction_detail ORDER BY ad_load_ts DESC, ah_checksum DESC NULLS LAST, txn_status DESC NULLS LAST, amount DESC) AS rn
   FROM txn_link_sat WHERE ai_current_flag = 1)
 SELECT f.kh_wallet_transaction_detail, f.kh_wallet_account, f.kh_merchant,
   (SELECT min(a.account_number) FROM account_hub a WHERE a.kh_wallet_account = f.kh_wallet_account) AS account_number,

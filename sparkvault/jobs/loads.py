@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from sparkvault.model import LoadSpec, TableType
 from sparkvault.operators.align import align
 from sparkvault.operators.audit import change_set
+from sparkvault.plans.buckets import BucketedSatellite
 from sparkvault.plans.load import LoadResult, load_table, plan_load
-from sparkvault.plans.store import TableStore
+from sparkvault.plans.store import TableStore, new_run_root
 from sparkvault.sources.tables import read_table
 
 MERCHANT_HUB = LoadSpec("merchant_stage", "kh_merchant", "merchant_hub", "kh_merchant", TableType.HUB, 1)
@@ -93,6 +94,17 @@ def transaction_link_satellite_load(spark: SparkSession, data_dir: str) -> DataF
     return run_load(spark, data_dir, TRANSACTION_LINK_SAT, "transaction_link_satellite_load")[0]
 
 
+def satellite_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New transaction link satellite from changes, writing anew only the buckets that they touch."""
+    vault = read_table(spark, data_dir, "txn_link_sat")
+    satellite = BucketedSatellite(
+        spark, new_run_root(spark, "satellite_bucket_load"), vault.schema, ["kh_wallet_transaction_detail"]
+    )
+    satellite.create(vault)
+    satellite.load(align(read_table(spark, data_dir, "txn_stage"), vault.schema), "staged")
+    return satellite.read()
+
+
 def aligned_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged merchants projected onto the merchant hub's columns, order and types."""
     source = read_table(spark, data_dir, "merchant_stage")
@@ -215,153 +227,6 @@ def _counts_sql(target: str, source: str, keys: list[str], close_missing: bool)
     )
 
 
-HUB_COLUMNS = ["kh_wallet_transaction", "ai_src_system", "transaction_id", "ad_load_ts", "as_record_source"]
-
-
-def run_load(spark: SparkSession, data_dir: str, spec: LoadSpec, job: str, **options) -> tuple[DataFrame, LoadResult]:
-    """Load ``spec`` into a fresh run folder; return the written table and its counts."""
-    store = TableStore.for_run(spark, job, base=data_dir)
-    result = load_table(spark, spec, store, **options)
-    return store.read(spec.target_table), result
-
-
-def merchant_hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New merchant hub: staged merchants whose key the hub lacks for system 1 are appended."""
-    return run_load(spark, data_dir, MERCHANT_HUB, "merchant_hub_load")[0]
-
-
-def account_hub_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New wallet account hub, loaded for system 1."""
-    return run_load(spark, data_dir, ACCOUNT_HUB, "account_hub_load")[0]
-
-
-def transaction_hub_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the wallet transaction hub from the staged transactions (no target yet)."""
-    return run_load(
-        spark, data_dir, TRANSACTION_HUB, "transaction_hub_first_load", columns=TRANSACTION_HUB_COLUMNS
-    )[0]
-
-
-def transaction_link_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New transaction-detail link; parent keys ride along as payload."""
-    return run_load(spark, data_dir, TRANSACTION_LINK, "transaction_link_load")[0]
-
-
-def merchant_same_as_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New same-as link of duplicate-merchant pairs, taken as sent."""
-    return run_load(spark, data_dir, MERCHANT_SAME_AS, "merchant_same_as_load")[0]
-
-
-def merchant_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New merchant satellite: changed versions closed, new versions inserted."""
-    return run_load(spark, data_dir, MERCHANT_SAT, "merchant_satellite_load")[0]
-
-
-def account_contact_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New multi-active contact satellite, versioned per account and contact slot."""
-    return run_load(spark, data_dir, ACCOUNT_CONTACT_SAT, "account_contact_satellite_load")[0]
-
-
-def transaction_link_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New transaction link satellite from a full snapshot, closing keys the snapshot lacks."""
-    return run_load(spark, data_dir, TRANSACTION_LINK_SAT, "transaction_link_satellite_load")[0]
-
-
-def aligned_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged merchants projected onto the merchant hub's columns, order and types."""
-    source = read_table(spark, data_dir, "merchant_stage")
-    target = read_table(spark, data_dir, "merchant_hub")
-    return align(source, target.schema)
-
-
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the link-satellite load inserted and closed, and their sum."""
-    _, result = run_load(spark, data_dir, TRANSACTION_LINK_SAT, "load_audit")
-    return spark.createDataFrame(
-        [(result.target_table, result.inserted, result.closed, result.affected)],
-        "target_table string, inserted bigint, closed bigint, affected bigint",
-    )
-
-
-def _tagged(spark: SparkSession, data_dir: str, spec: LoadSpec) -> DataFrame:
-    source = read_table(spark, data_dir, spec.source_table)
-    target = read_table(spark, data_dir, spec.target_table)
-    return plan_load(target, source, spec)
-
-
-def satellite_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the rows the merchant satellite load changes, tagged insert or close."""
-    return change_set(_tagged(spark, data_dir, MERCHANT_SAT))
-
-
-def link_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of the link-satellite load computed without writing (a dry run)."""
-    return load_counts(_tagged(spark, data_dir, TRANSACTION_LINK_SAT), "txn_link_sat")
-
-
-def link_deletion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current link-satellite rows whose key the staged snapshot no longer has."""
-    sat = read_table(spark, data_dir, "txn_link_sat")
-    stage_keys = (
-        read_table(spark, data_dir, "txn_stage")
-        .select(F.col("kh_wallet_transaction_detail").alias("_sv_key"))
-        .where(F.col("_sv_key").isNotNull())
-        .distinct()
-    )
-    current = sat.where(F.col("ai_current_flag") == 1)
-    return current.join(
-        stage_keys, current["kh_wallet_transaction_detail"] == stage_keys["_sv_key"], "left_anti"
-    ).select("kh_wallet_transaction_detail", "ah_checksum", "txn_status", "ad_load_ts")
-
-
-def typed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the merchant satellite chosen by the type text 'Sat'; one row of counts."""
-    spec = LoadSpec(
-        "merchant_stage", "kh_merchant", "merchant_sat", "kh_merchant", TableType.parse("Sat")
-    )
-    _, result = run_load(spark, data_dir, spec, "typed_table_load")
-    return spark.createDataFrame(
-        [(result.target_table, result.table_type, result.inserted, result.closed)],
-        "target_table string, table_type string, inserted bigint, closed bigint",
-    )
-
-
-# --- the same results stated in SQL ---------------------------------------
-
-def _hub_sql(target: str, source: str, key: str, columns: list[str]) -> str:
-    cols = ", ".join(columns)
-    scols = ", ".join(f"s.{c}" for c in columns)
-    return (
-        f"SELECT {cols} FROM {target}\n"
-        f"UNION ALL\n"
-        f"SELECT {scols} FROM {source} s\n"
-        f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{key} = s.{key} AND t.ai_src_system = 1)"
-    )
-
-
-def _satellite_sql(target: str, source: str, keys: list[str], columns: list[str], close_missing: bool) -> str:
-    on_t = " AND ".join(f"s.{k} = t.{k}" for k in keys)
-    on_c = " AND ".join(f"s.{k} = c.{k}" for k in keys)
-    differs = f"EXISTS (SELECT 1 FROM {source} s WHERE {on_t} AND s.ah_checksum <> t.ah_checksum)"
-    if close_missing:
-        differs = f"({differs} OR NOT EXISTS (SELECT 1 FROM {source} s WHERE {on_t}))"
-    projected = ", ".join(
-        f"CASE WHEN t.ai_current_flag = 1 AND {differs} THEN 0 ELSE t.ai_current_flag END AS ai_current_flag"
-        if c == "ai_current_flag" else f"t.{c}"
-        for c in columns
-    )
-    scols = ", ".join(f"s.{c}" for c in columns)
-    return (
-        f"SELECT {projected} FROM {target} t\n"
-        f"UNION ALL\n"
-        f"SELECT {scols} FROM {source} s\n"
-        f"WHERE NOT EXISTS (SELECT 1 FROM {target} c WHERE {on_c} AND c.ai_current_flag = 1)\n"
-        f"UNION ALL\n"
-        f"SELECT {scols} FROM {source} s JOIN {target} c\n"
-        f"  ON {on_c} AND c.ai_current_flag = 1 AND s.ah_checksum <> c.ah_checksum"
-    )
-
-
 HUB_COLUMNS = ["kh_merchant", "ai_src_system", "merchant_code", "ad_load_ts", "as_record_source"]
 ACCOUNT_HUB_COLUMNS = [
     "kh_wallet_account", "ai_src_system", "account_number", "ad_load_ts", "account_type", "opened_at",
@@ -421,3 +286,6 @@ DELETED_LINKS_SQL = (
     "WHERE t.ai_current_flag = 1 AND NOT EXISTS (\n"
     "  SELECT 1 FROM txn_stage s WHERE s.kh_wallet_transaction_detail = t.kh_wallet_transaction_detail)"
 )
+CHANGED_LINK_SAT_SQL = _satellite_sql(
+    "txn_link_sat", "txn_stage", ["kh_wallet_transaction_detail"], LINK_SAT_COLUMNS, False
+)

@@ -8,12 +8,18 @@ folder.  The ``*_SQL`` constants state the expected reports in plain SQL.
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkvault.conf import packaged_manifest
 from sparkvault.jobs import loads
+from sparkvault.model import TableType
 from sparkvault.operators.align import align
+from sparkvault.plans.catalog import CatalogStore
+from sparkvault.plans.change_sets import write_change_sets
 from sparkvault.plans.manifest_run import (
     results_frame,
     run_manifest,
@@ -21,7 +27,8 @@ from sparkvault.plans.manifest_run import (
     validation_frame,
 )
 from sparkvault.plans.replay import replay_by_day
-from sparkvault.plans.store import TableStore
+from sparkvault.plans.store import TableStore, new_run_root
+from sparkvault.sources.manifest import ManifestRow
 
 
 def _run(spark: SparkSession, data_dir: str, manifest: str, job: str, with_affected: bool = False) -> DataFrame:
@@ -96,6 +103,57 @@ def historical_replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(store.write("txn_link_sat", final, tag="replay"))
 
 
+_NO_COLUMN = {"sub_sequence": "bigint", "ah_checksum": "string", "ai_current_flag": "int", "ai_src_system": "int"}
+
+
+def load_change_set_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every load of the vault manifest inserts and closes, decided against the tables as given.
+
+    The full change sets, with all columns of their targets, are written to the run's folder.  Loads that fail are
+    named in a warning, and the others' changes are returned.
+    """
+    rows = packaged_manifest("vault")
+    store = TableStore(spark, root=None, base=data_dir)
+    sets = write_change_sets(spark, rows, store, new_run_root(spark, "load_change_set_merge"))
+    for row_no, error in sets.failed.items():
+        warnings.warn(f"load {row_no} failed: {str(error).splitlines()[0]}")
+    found = spark.createDataFrame(
+        [],
+        "target_table string, action string, hash_key string, sub_sequence bigint, ah_checksum string,"
+        " ai_current_flag int, ai_src_system int, ad_load_ts timestamp, as_record_source string",
+    )
+    for row in rows:
+        if row.row_no in sets.written:
+            spec, changes = row.spec(), sets.written[row.row_no]
+            if spec.table_type is TableType.MULTI_ACTIVE_SATELLITE:
+                changes = changes.withColumn("sub_sequence", F.col("ax_sub_sequence"))
+            changes = changes.withColumns(
+                {c: F.lit(None).cast(kind) for c, kind in _NO_COLUMN.items() if c not in changes.columns}
+            ).withColumns({"target_table": F.lit(spec.target_table), "hash_key": F.col(spec.target_key)})
+            found = found.unionByName(changes.select(*found.columns))
+    return found
+
+
+def manifest_report(spark: SparkSession, rows: Sequence[ManifestRow], store: CatalogStore) -> DataFrame:
+    """Run a manifest over catalog tables; per load, what it inserted, and the size of its target after all loads."""
+    results = run_manifest(spark, rows, store)
+    report = None
+    for row, result in zip(rows, results):
+        spec = row.spec()
+        one = store.read(spec.target_name).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(spec.target_key)).alias("keys")
+        ).select(
+            F.lit(spec.target_dataset).alias("target_dataset"),
+            F.lit(spec.target_table).alias("target_table"),
+            F.lit(result.table_type).alias("table_type"),
+            F.lit(result.inserted).cast("bigint").alias("inserted"),
+            "rows",
+            "keys",
+        )
+        report = one if report is None else report.unionByName(one)
+    return report
+
+
 # --- the same results stated in SQL ---------------------------------------
 
 def _hub_counts(target: str, source: str, key: str, kind: str) -> str:
@@ -161,3 +219,36 @@ VAULT_TABLE_SIZES_AFTER_LOAD_SQL = "\nUNION ALL\n".join(
         _sizes("txn_link_sat", loads.NEW_LINK_SAT_SQL, True),
     ]
 )
+
+
+def _hub_changes(target: str, source: str, key: str) -> str:
+    return (
+        f"SELECT '{target}' AS target_table, 'insert' AS action, s.{key} AS hash_key, CAST(NULL AS BIGINT) AS sub_sequence,"
+        " CAST(NULL AS VARCHAR) AS ah_checksum, CAST(NULL AS INT) AS ai_current_flag, s.ai_src_system, s.ad_load_ts,"
+        f" s.as_record_source FROM {source} s\n"
+        f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{key} = s.{key} AND t.ai_src_system = 1)"
+    )
+
+
+def _satellite_changes(target: str, source: str, keys: list[str], close_missing: bool) -> str:
+    columns = [*keys, "ah_checksum", "ai_current_flag", "ad_load_ts", "as_record_source"]
+    sub = keys[1] if len(keys) > 1 else "CAST(NULL AS BIGINT)"
+    return (
+        f"SELECT '{target}', action, {keys[0]}, {sub}, ah_checksum, ai_current_flag, CAST(NULL AS INT), ad_load_ts,"
+        f" as_record_source FROM (\n{loads._change_set_sql(target, source, keys, columns, close_missing)}\n)"
+    )
+
+
+VAULT_CHANGE_SETS_SQL = "\nUNION ALL\n".join(
+    [
+        _hub_changes("merchant_hub", "merchant_stage", "kh_merchant"),
+        _hub_changes("account_hub", "account_stage", "kh_wallet_account"),
+        _hub_changes("txn_link", "txn_stage", "kh_wallet_transaction_detail"),
+        _hub_changes("merchant_same_as", "merchant_match_stage", "kh_merchant_same_as"),
+        _satellite_changes("merchant_sat", "merchant_stage", ["kh_merchant"], False),
+        _satellite_changes(
+            "account_contact_sat", "account_contact_stage", ["kh_wallet_account", "ax_sub_sequence"], False
+        ),
+        _satellite_changes("txn_link_sat", "txn_stage", ["kh_wallet_transaction_detail"], True),
+    ]
+)

@@ -12,21 +12,41 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DateType, DecimalType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, DecimalType, MapType, StringType, StructField, StructType
 
 
 class AlignmentError(ValueError):
     """The source cannot supply the target's columns."""
 
 
-def _atomic(data_type: DataType) -> bool:
-    return not isinstance(data_type, (ArrayType, MapType, StructType))
+def _holds_map(data_type: DataType) -> bool:
+    return "map<" in data_type.simpleString()
+
+
+def _same_values(a: DataType, b: DataType) -> bool:
+    """Whether two types hold the same values, whatever their fields are called."""
+    if isinstance(a, StructType) and isinstance(b, StructType):
+        return len(a) == len(b) and all(_same_values(x.dataType, y.dataType) for x, y in zip(a.fields, b.fields))
+    if isinstance(a, ArrayType) and isinstance(b, ArrayType):
+        return _same_values(a.elementType, b.elementType)
+    if isinstance(a, MapType) and isinstance(b, MapType):
+        return _same_values(a.keyType, b.keyType) and _same_values(a.valueType, b.valueType)
+    return a == b
+
+
+def _nullable(data_type: DataType) -> DataType:
+    """The type with NULL allowed everywhere within, as a cast that may fail gives NULL there."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_nullable(data_type.elementType))
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, _nullable(f.dataType)) for f in data_type.fields])
+    return data_type
 
 
 def _as_before(col: Column, converted: Column, source_type: DataType, target_type: DataType) -> Column:
     """Whether a converted value still says all that the source value did."""
     if not isinstance(source_type, StringType):
-        return converted.try_cast(source_type).eqNullSafe(col)
+        return converted.try_cast(_nullable(source_type)).eqNullSafe(col)
     # Text may write one value in several ways, so it is compared as a value of a wider type.
     if isinstance(target_type, DecimalType):
         return converted.try_cast("double").eqNullSafe(col.try_cast("double"))
@@ -38,13 +58,20 @@ def _as_before(col: Column, converted: Column, source_type: DataType, target_typ
 def _convert(col: Column, source_type: DataType, target_type: DataType, name: str) -> Column:
     if source_type == target_type:
         return col
-    if _atomic(source_type) and _atomic(target_type):
-        converted = col.try_cast(target_type)
+    if _same_values(source_type, target_type):
+        return col.cast(target_type)  # only names or nullability within differ
+    if not _holds_map(source_type):
+        converted = col.try_cast(_nullable(target_type))
         return F.when(
             col.isNotNull() & ~_as_before(col, converted, source_type, target_type),
             F.raise_error(F.lit(f"value of column {name} does not fit type {target_type.simpleString()}")),
         ).otherwise(converted)
-    return col.cast(target_type)
+    # Maps cannot be compared, so their keys and values are converted as two arrays.
+    if isinstance(source_type, MapType) and isinstance(target_type, MapType):
+        keys = _convert(F.map_keys(col), ArrayType(source_type.keyType), ArrayType(target_type.keyType), name)
+        values = _convert(F.map_values(col), ArrayType(source_type.valueType), ArrayType(target_type.valueType), name)
+        return F.map_from_arrays(keys, values)
+    raise AlignmentError(f"column {name}: maps within {source_type.simpleString()} cannot be converted without loss")
 
 
 def align(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +75,10 @@ def plan_load(
     """The target's next version, tagged keep / close / insert (see operators.audit)."""
     if _find(source.schema, spec.source_key) is None:
         raise LoadError("no_source_key", f"source {spec.source_table} has no key column {spec.source_key}")
-    if spec.target_key not in target.columns:
+    target_key = _find(target.schema, spec.target_key)
+    if target_key is None:
         raise LoadError("no_target_key", f"target {spec.target_table} has no key column {spec.target_key}")
+    spec = replace(spec, target_key=target_key.name)
     mapping = dict(column_map or {})
     if spec.source_key != spec.target_key:
         mapping.setdefault(spec.target_key, spec.source_key)

@@ -91,11 +91,18 @@ def check_row(row: ManifestRow, store: TableStore, names: ColumnNames = ColumnNa
     return None
 
 
+def names_of(row: ManifestRow, names: Mapping[str, ColumnNames] | None) -> ColumnNames:
+    """The column names given for a row's target, by ``dataset.table`` or, for any dataset, by ``table``."""
+    names = names or {}
+    qualified = f"{row.get('tgt_dataset_nm')}.{row.target}"
+    return names.get(qualified) or names.get(row.target) or ColumnNames()
+
+
 def validate_manifest(
     rows: Sequence[ManifestRow], store: TableStore, names: Mapping[str, ColumnNames] | None = None
 ) -> list[RowCheck]:
     """Check every row; ``names`` as in :func:`run_manifest`."""
-    return [RowCheck(r.row_no, r.target, check_row(r, store, (names or {}).get(r.target, ColumnNames()))) for r in rows]
+    return [RowCheck(r.row_no, r.target, check_row(r, store, names_of(r, names))) for r in rows]
 
 
 def validation_frame(spark: SparkSession, checks: Sequence[RowCheck]) -> DataFrame:
@@ -127,10 +134,9 @@ def run_manifest(
     ``run_id`` names the run: loads already committed under it are skipped
     and reported with the counts they had.  ``max_loads`` stops the run after that
     many new loads, to be finished by a later call with the same ``run_id``.
-    ``names`` gives, by target table, the column names of targets that name them
+    ``names`` gives, by target (``dataset.table``, or ``table`` for any dataset), the column names of targets that name them
     unlike the usual ones or unlike their source.
     """
-    names = names or {}
     checks = validate_manifest(rows, store, names)
     if any(c.error for c in checks):
         raise ManifestError(checks)
@@ -170,7 +176,7 @@ def run_manifest(
             if row.row_no not in allowed:
                 continue
             try:
-                called = names.get(row.target, ColumnNames())
+                called = names_of(row, names)
                 tag = _tag(run_id, row.row_no)
                 out.append((row.row_no, load_table(spark, row.spec(), store, called.controls, called.sources, tag=tag)))
             except Exception as exc:  # reported together after all loads
