@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkvault.plans.buckets import BucketedSatellite
 from sparkvault.plans.store import TableStore, new_run_root
 from sparkvault.sources.tables import read_table, table_path
 from sparkvault.streaming.batches import VersionedBatchUpdate
-from sparkvault.streaming.loads import hourly_totals, new_hub_rows, new_link_rows, satellite_batch_update
+from sparkvault.streaming.loads import hourly_totals, new_hub_rows, new_link_rows, satellite_batches
 from sparkvault.streaming.sessions import session_batch_update
 from sparkvault.streaming.source import stream_table
 
@@ -110,14 +111,16 @@ def account_session_stream(
 
 
 def satellite_stream(
-    spark: SparkSession, source_path: str, base_dir: str, run: StreamRun, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_path: str, base_dir: str, run: StreamRun, max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Apply streamed transactions to the link satellite batch by batch; return the satellite."""
-    store = TableStore(spark, run.sink, base=base_dir)
-    stream = stream_table(spark, source_path, max_files_per_trigger)
-    update = satellite_batch_update(["kh_wallet_transaction_detail"])
-    _each_batch(stream, run, VersionedBatchUpdate(store, "txn_link_sat", "satellite", update))
-    return store.read("txn_link_sat")
+    vault = read_table(spark, base_dir, "txn_link_sat")
+    satellite = BucketedSatellite(spark, f"{run.sink}/txn_link_sat", vault.schema, ["kh_wallet_transaction_detail"], buckets)
+    if not satellite.exists():
+        satellite.create(vault)
+    _each_batch(stream_table(spark, source_path, max_files_per_trigger), run, satellite_batches(satellite))
+    return satellite.read()
 
 
 def _run(spark: SparkSession, job: str) -> StreamRun:

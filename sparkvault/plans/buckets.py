@@ -81,9 +81,16 @@ class BucketedSatellite:
                 .partitionBy(*partitions)
                 .parquet(f"{self.path}/{part}")
             )
-            inserted, closed = inserted + int(seen.get["inserted"]), closed + int(seen.get["closed"])
+            # Spark keeps no counts of a plan that it found to be empty.
+            if not self._stored(part).where(F.col(LOAD) == load).isEmpty():
+                inserted, closed = inserted + int(seen.get["inserted"]), closed + int(seen.get["closed"])
         return inserted, closed
 
+    def exists(self) -> bool:
+        """Whether the table has been written; its current rows come last."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/current/_SUCCESS")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time."""
         self._write(rows.select(*self.schema.names).withColumn(ACTION, F.lit(KEEP)), _FIRST)

@@ -15,11 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkvault.functions.latest import greatest_per_key
-from sparkvault.model import ControlColumns
 from sparkvault.operators.align import align
-from sparkvault.operators.audit import strip_action
-from sparkvault.operators.versioned import versioned_load
+from sparkvault.operators.ordered import ordered_load
+from sparkvault.plans.buckets import BucketedSatellite
 
 
 def new_hub_rows(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,26 +64,20 @@ def hourly_totals(stream: DataFrame, ts: str = "event_ts") -> DataFrame:
     ).select(F.col("_sv_w.start").alias("window_start"), "currency", "n_txn", "amount_sum")
 
 
-def satellite_batch_update(
-    keys: Sequence[str],
-    order: Sequence[str] = ("ad_load_ts", "ah_checksum"),
-    controls: ControlColumns = ControlColumns(),
-):
-    """``update(target, batch)`` applying one micro-batch to a satellite.
+def satellite_batches(satellite: BucketedSatellite, order: Sequence[str] = ("ad_load_ts", "ah_checksum")):
+    """``foreachBatch`` callback that applies each micro-batch to a satellite as changes.
 
-    A micro-batch is not a full snapshot, so absent keys stay current.  The
-    batch is first cut to its latest row per key, so a key sent twice in one
-    batch is one change, not a conflict.
+    A micro-batch is not a full snapshot, so absent keys stay current.  All
+    versions of a key in one batch are applied, in ``order``, so that a stream
+    gives the same history however it is cut into batches.  A NULL checksum
+    differs from any other.  Only the buckets that a batch touches are written,
+    and a batch that runs again after a stop changes nothing twice.
     """
 
-    def update(target: DataFrame, batch: DataFrame) -> DataFrame:
-        aligned = align(batch, target.schema)
-        present = F.lit(True)
-        for k in keys:
-            present = present & F.col(k).isNotNull()
-        latest = greatest_per_key(aligned.where(present), list(keys), list(order)).unionByName(
-            aligned.where(~present)
-        )
-        return strip_action(versioned_load(target, latest, keys, controls))
-
-    return update
+    def rule(current: DataFrame, changes: DataFrame) -> DataFrame:
+        return ordered_load(current, changes, satellite.keys, [satellite.controls.checksum], order, satellite.controls)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        satellite.load(align(batch, satellite.schema), f"batch-{batch_id}", rule)
+
+    return apply

@@ -115,7 +115,7 @@ def test_streaming_totals_and_sessions_survive_restarts_and_late_rows(spark, spl
     assert spark_rows(sessions) == duck_rows(duck_sf001, streaming.ACCOUNT_SESSIONS_SQL)
 
 
-def test_streaming_satellite_keeps_one_change_per_batch_key(spark, split_stage, sf001):
+def test_streaming_satellite_changes_only_flags_of_old_rows(spark, split_stage, sf001):
     out = _two_runs(spark, split_stage, lambda feed, run: streaming.satellite_stream(spark, feed, sf001, run, 1))
     start = spark.read.parquet(os.path.join(sf001, "txn_link_sat.parquet"))
     assert out.count() >= start.count()
@@ -126,6 +126,25 @@ def test_streaming_satellite_keeps_one_change_per_batch_key(spark, split_stage,
     assert not (before - after)
 
 
+def test_streaming_satellite_has_one_history_for_any_batches(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "kh_wallet_transaction_detail string, ah_checksum string, ai_current_flag int, ad_load_ts timestamp"
+    day = lambda n: datetime(2026, 1, n)
+    spark.createDataFrame([("A", "a", 1, day(1))], schema).write.parquet(f"{base}/vault/txn_link_sat.parquet")
+    versions = [("A", "b", 1, day(2)), ("N", "x", 1, day(2)), ("A", "a", 1, day(3)), ("A", "a", 1, day(4)), ("N", "y", 1, day(4))]
+    found = []
+    for cut in (0, 2, 3):
+        for part in (versions[:cut], versions[cut:]):
+            if part:
+                spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{base}/feed{cut}")
+        run = streaming.StreamRun(f"{base}/run{cut}")
+        found.append(spark_rows(streaming.satellite_stream(spark, f"{base}/feed{cut}", f"{base}/vault", run, 1, buckets=3)))
+    assert found[0] == found[1] == found[2]
+    assert sorted(found[0]) == [
+        ("A", "a", 0, day(1)), ("A", "a", 1, day(3)), ("A", "b", 0, day(2)), ("N", "x", 0, day(2)), ("N", "y", 1, day(4))
+    ]
+
+
 def _union_find(edges):
     parent = {}
 
