@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text is never shown as such, or is a control of a form.
-_SILENT = "script|style|noscript|template|iframe|svg|math|title|textarea|select|button|object|canvas|audio|video"
+_SILENT = "script|style|noscript|template|iframe|title|textarea|select|button|canvas|audio|video"
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that begin and end a block of text.
 _BLOCKS = set(
@@ -253,7 +253,7 @@ def minimum_cut(odds: list[float], edges: list[tuple[int, int, float]]) -> list[
 
 
 def main_text(page: str | None) -> str:
-    """The content blocks of a page, joined by newlines; empty for NULL."""
+    """The content blocks of a page, an empty line between two; empty for NULL."""
     found = [(b, t) for b in blocks(page or "") if (t := b.text())]
     edges = []
     last: dict[int, int] = {}
@@ -265,7 +265,7 @@ def main_text(page: str | None) -> str:
             edges.append((last[parent], i, 0.3))
         last[parent] = i
     content = minimum_cut([_price(b, t) for b, t in found], edges)
-    return "\n".join(t for (_, t), keep in zip(found, content) if keep)
+    return "\n\n".join(t for (_, t), keep in zip(found, content) if keep)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,7 +279,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """The main text of every page: the id, the url, ``text`` and ``n_chars``.
 
     Character references are decoded, white space within a block is one blank,
-    and blocks are joined by newlines in page order.  A page that is NULL,
+    and blocks are joined by two newlines in page order.  A page that is NULL,
     empty or all boilerplate has an empty text.
     """
     types = {f.name: f.dataType.simpleString() for f in pages.schema}

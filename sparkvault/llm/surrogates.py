@@ -36,7 +36,8 @@ _PATTERNS = {
 }
 _WOMEN = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Señorita|Sra|Госпожа|г-жа"
 _MEN = "Mr|Herr|Monsieur|Señor|Sr|Господин|г-н"
-_NAME = r"\p{Lu}\p{L}*(?:[’'-]\p{Lu}\p{L}*)*"
+# The repeats give nothing back, so that a run of any length takes no stack.
+_NAME = r"\p{Lu}\p{L}*+(?:[’'-]\p{Lu}\p{L}*+)*+"
 _TITLED = rf"(?<!\p{{L}})(?:{_WOMEN}|{_MEN}|Dr|Prof)\.? {_NAME}(?: {_NAME}){{0,2}}"
 
 

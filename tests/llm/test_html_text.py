@@ -29,20 +29,20 @@ def test_pages_of_known_content():
     }
     for body in (f"<article><h1>{STORY[0]}</h1>{P}</article>", f'<div class="post"><h1>{STORY[0]}</h1><div>{P}</div></div>', f"<main><h1>{STORY[0]}</h1>{P}"):
         page = f"<!DOCTYPE html><html><head><title>T</title></head><body>{''.join(clutter.values())}{body}{''.join(after.values())}"
-        assert main_text(page) == "\n".join(STORY), page
+        assert main_text(page) == "\n\n".join(STORY), page
     inside = f"<article><h1>{STORY[0]}</h1>{P[:P.index('<p>N')]}{clutter['advert']}{P[P.index('<p>N'):]}{after['comments']}</article>"
-    assert main_text(inside) == "\n".join(STORY)
+    assert main_text(inside) == "\n\n".join(STORY)
 
 
 def test_open_tags_references_and_blanks():
     page = "<article><h1>One&nbsp;&amp</h1><p><b>two\n  <i>th</i>ree<br>four<p>a &lt; b &#233;\t<a href='>'>c</a></p><p>  </p><td>d"
-    assert main_text(page) == "One &\ntwo three four\na < b é c\nd"
+    assert main_text(page) == "One &\n\ntwo three four\n\na < b é c\n\nd"
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
     assert main_text("<article>" + "<div>" * 3000 + "deep " * 20) == ("deep " * 20).strip()
 
 
 def test_names_of_wrappers_and_sections():
-    text = "\n".join(STORY)
+    text = "\n\n".join(STORY)
     side = '<div class="sidebar"><p>The ten most read stories of this week.</p></div>'
     for name in ("content-sidebar-wrap", "has-sidebar", "sidebar-layout", "page with-comments"):
         for tag in ("article", "main", 'div role="main"'):
@@ -77,7 +77,7 @@ def test_delivered_pages(spark, sf001):
     for r in rows:
         article = re.search(r"<article>(.*?)</article>", r.html, re.S)[1]
         parts = [html.unescape(re.sub("<[^>]*>", "", x)).split() for x in re.split("<p>|<h1>|</h1>|</p>", article)]
-        assert r.text == "\n".join(" ".join(p) for p in parts if p)
+        assert r.text == "\n\n".join(" ".join(p) for p in parts if p)
         assert r.n_chars == len(r.text)
 
 
@@ -97,3 +97,8 @@ def test_odd_tables(spark):
     pages = spark.createDataFrame([(None, None, None, "x"), (1, "u", "<p>" + "word " * 30, "y"), (1, "u", "", None)], schema)
     assert sorted(r.n_chars for r in extract_text(pages).collect()) == [0, 0, 149]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_formulas_and_drawn_text_are_part_of_an_article():
+    page = "<article><p>The area is <math><mn>2</mn><mi>r</mi></math> times two, as all who measured it have found.</p></article>"
+    assert main_text(page) == "The area is 2r times two, as all who measured it have found."

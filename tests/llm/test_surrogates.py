@@ -75,3 +75,10 @@ def test_surrogates_stay_distinct_where_room_is_short(spark):
 
 def test_empty_table(spark):
     assert replace_personal_data(spark.createDataFrame([], SCHEMA), "k").count() == 0
+
+
+def test_very_long_runs_that_look_like_names(spark):
+    # Made up: a name of a million letters, and text as long without any.
+    texts = ["A-" * 500_000 + "A", "Dr " + "Ab'" * 300_000 + "C", "a" * 1_000_000]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: len(r.text) > 0 for r in replace_personal_data(docs, "k").collect()} == {0: True, 1: True, 2: True}
