@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkvault.model import LoadSpec, TableType
 from sparkvault.operators.align import align
 from sparkvault.operators.audit import change_set
-from sparkvault.plans.buckets import BucketedSatellite
+from sparkvault.plans.buckets import BucketedSatellite, buckets_for
 from sparkvault.plans.load import LoadResult, load_table, plan_load
 from sparkvault.plans.store import TableStore, new_run_root
 from sparkvault.sources.tables import read_table
@@ -98,7 +98,7 @@ def satellite_bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """New transaction link satellite from changes, writing anew only the buckets that they touch."""
     vault = read_table(spark, data_dir, "txn_link_sat")
     satellite = BucketedSatellite(
-        spark, new_run_root(spark, "satellite_bucket_load"), vault.schema, ["kh_wallet_transaction_detail"]
+        spark, new_run_root(spark, "satellite_bucket_load"), vault.schema, ["kh_wallet_transaction_detail"], buckets_for(vault)
     )
     satellite.create(vault)
     satellite.load(align(read_table(spark, data_dir, "txn_stage"), vault.schema), "staged")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkvault.plans.buckets import BucketedSatellite
+from sparkvault.plans.buckets import BucketedSatellite, buckets_for
 from sparkvault.plans.store import TableStore, new_run_root
 from sparkvault.sources.tables import read_table, table_path
 from sparkvault.streaming.batches import VersionedBatchUpdate
@@ -157,7 +157,8 @@ def streaming_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction link satellite kept up to date from the staged stream, batch by batch."""
     return satellite_stream(
-        spark, table_path(data_dir, "txn_stage"), data_dir, _run(spark, "streaming_satellite_load")
+        spark, table_path(data_dir, "txn_stage"), data_dir, _run(spark, "streaming_satellite_load"),
+        buckets=buckets_for(read_table(spark, data_dir, "txn_link_sat")),
     )
 
 

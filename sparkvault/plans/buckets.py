@@ -29,6 +29,16 @@ BUCKET, LOAD = "sv_bucket", "sv_load"
 _FIRST = "first"
 
 
+#: Bytes of a table, as its files hold them, that share a bucket.
+BUCKET_BYTES = 128 << 20
+
+
+def buckets_for(table: DataFrame) -> int:
+    """How many buckets suit a table read from files: some for every ``BUCKET_BYTES``, and a few at least."""
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(4, -(-size // BUCKET_BYTES))
+
+
 @dataclass(frozen=True)
 class BucketLoad:
     """Counts of one load, and the buckets it wrote."""
