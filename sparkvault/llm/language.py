@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 #: Texts whose best language is less likely than this are ambiguous.
 LEAST_SCORE = 0.4
 #: Texts whose runs are less likely than usual by this many standard deviations of a single run are in another language.
-MOST_MISFIT = 1.25
+MOST_MISFIT = 1.8
 #: Short texts may lie lower by this many standard errors.
 _SLACK = 4.0
 

@@ -24,6 +24,9 @@ from pyspark.sql.window import Window
 from sparkvault.plans.scratch import Scratch, broadcast_if_small
 
 _DOC = ["id", "text_key"]
+# Scripts without blanks between words; two of their characters count as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+_WORD = rf"[{_UNSPACED}]{{1,2}}|[^\s{_UNSPACED}]+"
 
 
 def _ranked(pairs: DataFrame, scratch: Scratch, level: int) -> DataFrame:
@@ -50,7 +53,7 @@ def _sequences(docs: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
             "at",
             F.xxhash64(line).alias("a"),
             F.hash(line).cast("bigint").alias("b"),
-            (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("n_words"),
+            F.greatest(F.regexp_count(line, F.lit(_WORD)), F.lit(1)).alias("n_words"),
         )
         .dropDuplicates([*_DOC, "at"]),
         "lines",

@@ -17,7 +17,7 @@ def _expected(docs, min_words):
         for start in range(len(own[d])):
             for end in range(start + 1, len(own[d]) + 1):
                 run = tuple(x for _, x in own[d][start:end])
-                if sum(len(x.split(" ")) for x in run) >= min_words and seen.setdefault(run, (d, start)) != (d, start):
+                if sum(max(len(x.split()), 1) for x in run) >= min_words and seen.setdefault(run, (d, start)) != (d, start):
                     cut[d] |= {i for i, _ in own[d][start:end]}
     out = {}
     for d, t in docs:
@@ -33,7 +33,7 @@ def _expected(docs, min_words):
 def _corpus(seed):
     """Made-up documents from a small stock of lines, with longer passages in common."""
     rnd = random.Random(seed)
-    stock = [" ".join(rnd.choice("abcdef") for _ in range(rnd.randrange(1, 8))) for _ in range(12)] + ["", "  "]
+    stock = [" ".join(rnd.choice("abcdef") for _ in range(rnd.randrange(1, 8))) for _ in range(12)] + ["", "  ", "\t", "a      b"]
     passage = [rnd.choice(stock) for _ in range(14)]
     docs = []
     for i in range(40):
@@ -56,6 +56,14 @@ def test_cuts_match_all_runs(spark):
         assert any(r.n_lines_cut for r in got) and all(r.entry == "clash" for r in got)
 
 
+def test_words_are_counted_as_such(spark):
+    # Made up: two words far apart are no passage, sixty characters of a script without blanks are thirty words.
+    wide, unspaced = "far" + " " * 60 + "apart", "天地玄黃宇宙洪荒日月盈昃" * 5
+    docs = spark.createDataFrame([(1, wide), (2, wide), (3, unspaced), (4, unspaced)], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in cut_repeated_lines(docs, min_words=30).collect()}
+    assert got == {1: wide, 2: wide, 3: unspaced, 4: ""}
+
+
 def test_nothing_to_cut(spark):
     rows = spark.createDataFrame([(None, "one line"), (2, None), (2, "another")], "doc_id bigint, text string")
     assert sorted(map(str, cut_repeated_lines(rows).collect())) == sorted(map(str, rows.selectExpr("*", "0L AS n_lines_cut").collect()))
