@@ -122,7 +122,10 @@ class BucketedSatellite:
         if not re.fullmatch(r"[A-Za-z0-9_\-]+", load) or load == _FIRST:
             raise ValueError(f"bad load name {load!r}")
         if rule is None:
-            rule = lambda current, changes: versioned_load(current, changes, self.keys, self.controls)
+            conflict = f"load {load}: several source rows for one changed current row"
+            rule = lambda current, changes: versioned_load(
+                current, changes, self.keys, self.controls, conflict_message=conflict
+            )
         # At most one row for each bucket comes to the driver.
         touched = {row[0] for row in source.select(self._bucket()).distinct().collect()}
         stored = self._stored("current").where(F.col(BUCKET).isin(list(touched)))

@@ -7,7 +7,7 @@ satellite loads must fail instead.
 
 import pytest
 
-from sparkvault.jobs import analytics, checks, dimensions, graph, history, loads, manifests, partners, repair, sketches, streaming
+from sparkvault.jobs import analytics, checks, dimensions, graph, history, loads, manifests, partners, providers, repair, sketches, streaming
 from tests.compare import assert_same_rows, duckdb_views
 
 CASES = [
@@ -60,6 +60,7 @@ CASES = [
     (dimensions.account_dimension_history, dimensions.ACCOUNT_HISTORY_SQL),
     (dimensions.transaction_fact_load, dimensions.TRANSACTION_FACTS_SQL),
     (partners.partner_merchant_resolution, partners.PARTNER_MERCHANTS_SQL),
+    (providers.merchant_tariff_history, providers.MERCHANT_TARIFFS_SQL),
     (repair.satellite_history_repair, repair.REPAIRED_VERSIONS_SQL),
     (streaming.streaming_hourly_volume, streaming.HOURLY_VOLUME_SQL),
     (streaming.streaming_account_sessions, streaming.ACCOUNT_SESSIONS_SQL),
@@ -70,6 +71,7 @@ SATELLITE_CASES = [
     (loads.merchant_satellite_load, loads.NEW_MERCHANT_SAT_SQL),
     (loads.account_contact_satellite_load, loads.NEW_CONTACT_SAT_SQL),
     (loads.transaction_link_satellite_load, loads.NEW_LINK_SAT_SQL),
+    (loads.satellite_bucket_load, loads.CHANGED_LINK_SAT_SQL),
     (loads.load_audit, loads.LINK_SAT_LOAD_COUNTS_SQL),
     (loads.satellite_change_set, loads.MERCHANT_SAT_CHANGE_SET_SQL),
     (loads.typed_table_load, loads.MERCHANT_SAT_LOAD_COUNTS_SQL),
@@ -102,3 +104,10 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
 def test_conflicting_sources_fail_on_odd_rows(spark, odd_dir, job, sql):
     with pytest.raises(Exception, match="several source rows|load\\(s\\) failed"):
         job(spark, odd_dir).collect()
+
+
+def test_change_sets_of_the_whole_vault(spark, sf001, duck_sf001, odd_dir):
+    assert_same_rows(manifests.load_change_set_merge(spark, sf001), duck_sf001, manifests.VAULT_CHANGE_SETS_SQL)
+    with pytest.warns(UserWarning, match="several source rows"):
+        left = manifests.load_change_set_merge(spark, odd_dir)
+    assert "merchant_hub" in {r.target_table for r in left.select("target_table").distinct().collect()}
