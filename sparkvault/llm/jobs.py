@@ -8,6 +8,7 @@ it treats, if not said otherwise.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +70,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document, personal data in its text replaced by surrogates.
 
-    ``spark.sparkvault.surrogateKey`` is the secret that decides which.
+    ``spark.sparkvault.surrogateKey`` is the secret that decides which.  Without it each run draws its own, and the
+    surrogates of two runs cannot be matched.
     """
-    key = spark.conf.get("spark.sparkvault.surrogateKey", "sparkvault")
+    key = spark.conf.get("spark.sparkvault.surrogateKey", None) or secrets.token_hex(16)
     return surrogates.replace_personal_data(_table(spark, data_dir, "documents"), key)
 
 
