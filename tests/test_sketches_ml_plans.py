@@ -48,7 +48,7 @@ def test_heavy_merchants_bounds(spark, sf001, duck_sf001):
 def test_dispute_scores_rank_disputes_higher_on_later_transactions(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = ml.dispute_classifier(spark, data)
-    labels = latest_transactions(read_table(spark, data, "txn_stage"), tiebreak=["is_disputed"]).where(
+    labels = latest_transactions(read_table(spark, data, "txn_stage"), ["is_disputed", "event_ts"]).where(
         F.col("is_disputed").isNotNull()
     )
     later = labels.where(F.col("event_ts") >= F.lit("2026-05-01 00:00:00+00:00").cast("timestamp"))
