@@ -17,11 +17,13 @@ from sparkvault.plans.buckets import BucketedSatellite, buckets_for
 from sparkvault.plans.store import TableStore, new_run_root
 from sparkvault.sources.tables import read_table, table_path
 from sparkvault.streaming.batches import VersionedBatchUpdate
+from sparkvault.streaming.early_links import EarlyLinks
 from sparkvault.streaming.loads import hourly_totals, new_hub_rows, new_link_rows, satellite_batches
 from sparkvault.streaming.sessions import session_batch_update
 from sparkvault.streaming.source import stream_table
 
 TRANSACTION_HUB_COLUMNS = ["kh_wallet_transaction", "ai_src_system", "transaction_id", "ad_load_ts", "as_record_source"]
+EARLY_LINK_COLUMNS = ["kh_wallet_transaction_detail", "transaction_id", "kh_wallet_account", "ad_load_ts"]
 DEDUP_COLUMNS = ["transaction_id", "kh_wallet_transaction_detail", "ah_checksum", "amount", "ad_load_ts"]
 
 
@@ -123,6 +125,18 @@ def satellite_stream(
     return satellite.read()
 
 
+def early_link_stream(
+    spark: SparkSession, links_path: str, accounts_path: str, run: StreamRun, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Load links once their account is known, a week after them at most; return linked and quarantined ones."""
+    links = stream_table(spark, links_path, max_files_per_trigger)
+    accounts = stream_table(spark, accounts_path, max_files_per_trigger)
+    early = EarlyLinks(spark, run.sink, links, accounts, EARLY_LINK_COLUMNS)
+    _each_batch(early.stream, run, early.apply)
+    early.close()
+    return early.links().unionByName(early.quarantine())
+
+
 def _run(spark: SparkSession, job: str) -> StreamRun:
     return StreamRun(new_run_root(spark, job))
 
@@ -162,6 +176,12 @@ def streaming_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def streaming_early_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged transaction links with the moment from which their account is known, too."""
+    paths = table_path(data_dir, "txn_stage"), table_path(data_dir, "account_location_sat")
+    return early_link_stream(spark, *paths, _run(spark, "streaming_early_links"))
+
+
 # --- the same results stated in SQL ---------------------------------------
 
 HOURLY_VOLUME_SQL = """SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS window_start, currency,
@@ -176,3 +196,9 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_ts - prev > INTERVAL 30 MINU
       OVER (PARTITION BY kh_wallet_account ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS sid FROM e)
 SELECT kh_wallet_account, min(event_ts) AS session_start, max(event_ts) AS session_end, CAST(count(*) AS BIGINT) AS n_txn
 FROM s GROUP BY kh_wallet_account, sid"""
+
+EARLY_LINKS_SQL = """WITH known AS (
+  SELECT kh_wallet_account AS account, min(ad_load_ts) AS since FROM account_location_sat GROUP BY 1)
+SELECT kh_wallet_transaction_detail, transaction_id, kh_wallet_account, ad_load_ts,
+  CASE WHEN since <= ad_load_ts + INTERVAL 168 HOUR THEN greatest(ad_load_ts, since) END AS ready_ts
+FROM txn_stage LEFT JOIN known ON kh_wallet_account = account"""

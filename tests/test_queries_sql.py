@@ -64,6 +64,7 @@ CASES = [
     (repair.satellite_history_repair, repair.REPAIRED_VERSIONS_SQL),
     (streaming.streaming_hourly_volume, streaming.HOURLY_VOLUME_SQL),
     (streaming.streaming_account_sessions, streaming.ACCOUNT_SESSIONS_SQL),
+    (streaming.streaming_early_links, streaming.EARLY_LINKS_SQL),
 ]
 
 # Satellite loads: equal to their SQL where sources agree, failing where they conflict.
