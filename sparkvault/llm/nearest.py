@@ -1,10 +1,12 @@
 """Exact top-k search by inner product with a vector-approximation file.
 
-Every vector is approximated by a few bits a dimension: the cell it lies in.
-A scan of all cells bounds each inner product from below and above, and only
-vectors whose upper bound reaches the k-th best lower bound can be a result.
-Their exact vectors are read best bound first, and reading ends once no bound
-left reaches the k-th best score.
+Every vector is approximated by one byte a dimension: the cell it lies in.  All
+cells are scanned twice.  The first scan bounds each inner product from below
+and finds every query's k-th best bound among all vectors.  The second bounds
+it from above and writes only vectors that reach that k-th bound, so what is
+written grows with the queries and not with the products.  Exact vectors are
+read best bound first, and reading ends once no bound left reaches the k-th
+best score.
 
 Equal vectors are searched for once: of each only the least ids matter, as
 ties go to the lesser id.
@@ -23,9 +25,13 @@ from pyspark.sql.window import Window
 
 from sparkvault.plans.scratch import Scratch
 
-BITS = 5
-#: Vectors whose cells are scanned together, queries scanned for together, and the most groups of such blocks.
-BLOCK, QUERIES, GROUPS = 4096, 512, 1024
+BITS = 8
+#: Vectors whose cells are scanned together, and queries scanned for together.
+BLOCK, QUERIES = 4096, 512
+#: Every task of a scan gets all queries, so beyond this many tasks each takes up to ``TASK_VECTORS`` instead.
+TASKS, TASK_VECTORS = 1024, 1 << 20
+#: Blocks of queries whose bounds a task holds before it passes them on.
+HELD = 1024
 
 
 def _matrix(column: pa.Array, dims: int) -> np.ndarray:
@@ -50,26 +56,53 @@ def _packed(batches: Iterator[pa.RecordBatch], dims: int, size: int, lows=None,
             )
 
 
-def _scanned(batches: Iterator[pa.RecordBatch], k: int, lows: np.ndarray, widths: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Vectors that may be among the ``k`` best of a query, with the bounds of their scores."""
-    best: dict[bytes, np.ndarray] = {}  # the best lower bounds so far, by block of queries
+def _unpacked(row: dict, lows: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The positive and the negative parts of a block of queries, and the least and greatest vectors of cells."""
+    cells = np.frombuffer(row["data"], dtype=np.uint8).reshape(-1, len(lows))
+    vectors = np.frombuffer(row["vectors"]).reshape(-1, len(lows))
+    low = cells * widths + lows
+    return np.maximum(vectors, 0), np.minimum(vectors, 0), low.T, (low + widths - 1).T
+
+
+def _greatest(values: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` greatest values of each row, the least of them last."""
+    return -np.partition(-values, k - 1, axis=1)[:, :k]
+
+
+def _lower_bounds(batches: Iterator[pa.RecordBatch], k: int, lows: np.ndarray, widths: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best lower bounds of each query among the vectors of a task."""
+    best: dict[int, np.ndarray] = {}
+
+    def passed_on() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"block": pa.array(best, pa.int64()), "best": [x.tobytes() for x in best.values()]})
+
     for batch in batches:
         for row in batch.to_pylist():
+            up, down, low, high = _unpacked(row, lows, widths)
+            before = best.get(row["block"], np.full((len(up), k), -np.inf))
+            best[row["block"]] = _greatest(np.hstack([before, up @ low + down @ high]), k)
+            if len(best) >= HELD:
+                yield passed_on()
+                best.clear()
+    if best:
+        yield passed_on()
+
+
+def _needed(table: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k``-th best lower bound among all vectors, minus infinity if there are fewer."""
+    bounds = np.hstack([np.frombuffer(x).reshape(-1, k) for x in table.column("best").to_pylist()])
+    return pa.table({"block": table.column("block")[:1], "needed": [_greatest(bounds, k)[:, -1].tobytes()]})
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], lows: np.ndarray, widths: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Vectors whose upper bound reaches what a query needs."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            up, down, low, high = _unpacked(row, lows, widths)
+            most = up @ high + down @ low
+            q, n = np.nonzero(most >= np.frombuffer(row["needed"])[:, None])
             queries, nodes = np.frombuffer(row["queries"], dtype=np.int64), np.frombuffer(row["nodes"], dtype=np.int64)
-            vectors = np.frombuffer(row["vectors"]).reshape(len(queries), -1)
-            low = np.frombuffer(row["data"], dtype=np.uint8).reshape(len(nodes), -1) * widths + lows
-            high = low + widths - 1
-            up, down = np.maximum(vectors, 0), np.minimum(vectors, 0)
-            least, most = up @ low.T + down @ high.T, up @ high.T + down @ low.T
-            top = np.hstack([best.get(row["queries"], np.zeros((len(queries), 0))), least])
-            top = -np.partition(-top, k - 1, axis=1)[:, :k] if top.shape[1] > k else top
-            best[row["queries"]] = top
-            needed = top.min(axis=1) if top.shape[1] == k else np.full(len(queries), -np.inf)
-            q, n = np.nonzero(most >= needed[:, None])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(queries[q]), pa.array(nodes[n]), pa.array(least[q, n]), pa.array(most[q, n])],
-                names=["query", "node", "least", "most"],
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(queries[q]), pa.array(nodes[n]), pa.array(most[q, n])], names=["query", "node", "most"])
 
 
 def _score(a: str, b: str) -> Column:
@@ -118,26 +151,30 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     lows = np.array([min(b.low, 0) for b in bounds], dtype=float)
     widths = np.array([math.ceil((max(b.high, 0) - min(b.low, 0) + 1) / (1 << BITS)) for b in bounds], dtype=float)
 
-    groups = min(GROUPS, math.ceil(nodes.count() / BLOCK) or 1)
+    n_nodes = nodes.count()
+    groups = min(math.ceil(n_nodes / BLOCK), max(TASKS, math.ceil(n_nodes / TASK_VECTORS))) or 1
     packed = "part bigint, nodes binary, data binary"
     in_blocks = nodes.select("node", "vector").repartition(groups, "node")
     cells = in_blocks.mapInArrow(lambda b: _packed(b, dims, BLOCK, lows, widths), packed)
     cells = scratch.write(cells.withColumn("part", F.pmod("part", F.lit(groups))), "cells")
     wanted = nodes.join(asked.select(F.col("query").alias("node")).distinct(), "node", "left_semi").select("node", "vector")
-    blocks = wanted.coalesce(8).mapInArrow(lambda b: _packed(b, dims, QUERIES), packed).select(
-        F.col("nodes").alias("queries"), F.col("data").alias("vectors"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part")
-    )
-    pairs = cells.repartition(groups, "part").join(blocks.withColumn("part", F.col("part").cast("bigint")).repartition(groups, "part"), "part")
-    possible = scratch.write(
-        pairs.select("queries", "vectors", "nodes", "data").mapInArrow(
-            lambda b: _scanned(b, some, lows, widths), "query bigint, node bigint, least double, most double"
-        ),
-        "possible",
+    # Few tasks, so that blocks are full, but no task packs more than some blocks.
+    packers = max(8, math.ceil(asked.count() / (8 * QUERIES)))
+    blocks = wanted.coalesce(packers).mapInArrow(lambda b: _packed(b, dims, QUERIES), packed)
+    blocks = scratch.write(blocks.select(F.xxhash64("nodes").alias("block"), F.col("nodes").alias("queries"), F.col("data").alias("vectors")), "blocks")
+
+    def against_all(asking: DataFrame) -> DataFrame:
+        parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint")))
+        return cells.repartition(groups, "part").join(asking.withColumn("part", parts).repartition(groups, "part"), "part").drop("part")
+
+    bounded = against_all(blocks.select("block", "vectors")).select("block", "vectors", "data")
+    bounded = bounded.mapInArrow(lambda b: _lower_bounds(b, some, lows, widths), "block bigint, best binary")
+    needed = scratch.write(bounded.groupBy("block").applyInArrow(lambda t: _needed(t, some), "block bigint, needed binary"), "needed")
+    possible = against_all(blocks.join(needed, "block").drop("block")).mapInArrow(
+        lambda b: _candidates(b, lows, widths), "query bigint, node bigint, most double"
     )
-    possible = possible.join(_kth(possible, some, "least", "needed"), "query", "left").where("needed IS NULL OR most >= needed")
-
     by_bound = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("most"), "node"))
-    ordered = scratch.write(possible.select("query", "node", "most", by_bound.alias("place")), "ordered")
+    ordered = scratch.write(possible.withColumn("place", by_bound), "ordered")
     exact = nodes.select("node", "vector")
 
     def read(found: DataFrame) -> DataFrame:
