@@ -19,7 +19,7 @@ from sparkvault.sources.tables import read_table, table_path
 from sparkvault.streaming.batches import VersionedBatchUpdate
 from sparkvault.streaming.early_links import EarlyLinks
 from sparkvault.streaming.loads import hourly_totals, new_hub_rows, new_link_rows, satellite_batches
-from sparkvault.streaming.sessions import session_batch_update
+from sparkvault.streaming.sessions import session_batches, session_table
 from sparkvault.streaming.source import stream_table
 
 TRANSACTION_HUB_COLUMNS = ["kh_wallet_transaction", "ai_src_system", "transaction_id", "ad_load_ts", "as_record_source"]
@@ -103,13 +103,13 @@ def hourly_volume_stream(
 
 
 def account_session_stream(
-    spark: SparkSession, source_path: str, run: StreamRun, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_path: str, run: StreamRun, max_files_per_trigger: int | None = None, buckets: int = 64
 ) -> DataFrame:
     """Merge streamed transactions into per-account activity sessions; return the sessions."""
-    store = TableStore(spark, run.sink)
     stream = stream_table(spark, source_path, max_files_per_trigger).select("kh_wallet_account", "event_ts")
-    _each_batch(stream, run, VersionedBatchUpdate(store, "account_sessions", "sessions", session_batch_update()))
-    return store.read("account_sessions")
+    sessions = session_table(spark, f"{run.sink}/account_sessions", stream.schema["kh_wallet_account"], buckets)
+    _each_batch(stream, run, session_batches(sessions))
+    return sessions.read().drop(sessions.controls.current_flag)
 
 
 def satellite_stream(
@@ -165,7 +165,10 @@ def streaming_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-account activity sessions split by gaps over thirty minutes."""
-    return account_session_stream(spark, table_path(data_dir, "txn_stage"), _run(spark, "streaming_account_sessions"))
+    return account_session_stream(
+        spark, table_path(data_dir, "txn_stage"), _run(spark, "streaming_account_sessions"),
+        buckets=buckets_for(read_table(spark, data_dir, "txn_stage")),
+    )
 
 
 def streaming_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:

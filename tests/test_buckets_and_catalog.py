@@ -4,8 +4,10 @@ import os
 import tempfile
 import uuid
 from collections import Counter
+from datetime import datetime
 
 import pytest
+from pyspark.sql.types import StringType, StructField
 
 from sparkvault.operators.audit import strip_action
 from sparkvault.operators.versioned import versioned_load
@@ -14,6 +16,7 @@ from sparkvault.plans.catalog import CatalogStore
 from sparkvault.plans.change_sets import write_change_sets
 from sparkvault.plans.manifest_run import ManifestError, run_manifest
 from sparkvault.plans.store import TableStore
+from sparkvault.streaming.sessions import session_batches, session_table
 from sparkvault.sources.manifest import MANIFEST_COLUMNS, parse_manifest
 
 SCHEMA = "kh string, ah_checksum string, ai_current_flag int"
@@ -150,3 +153,21 @@ def test_nested_values_are_checked_like_plain_ones(spark):
     ]:
         with pytest.raises(Exception, match="does not fit"):
             cast(value, target)
+
+
+def test_a_batch_of_events_writes_only_the_buckets_of_its_accounts(spark, tmp_path):
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "sessions" / "current").rglob("*.parquet")}
+
+    def events(*rows):
+        return spark.createDataFrame([(k, datetime(2026, 1, 1, 0, m)) for k, m in rows], "account string, event_ts timestamp")
+
+    table = session_table(spark, str(tmp_path / "sessions"), StructField("account", StringType()), 50)
+    apply = session_batches(table)
+    apply(events(*((f"a{i}", 1) for i in range(20)), (None, 2)), 0)
+    before = files()
+    for _ in range(2):  # the second time as after a stop
+        apply(events(("a3", 20), ("a3", 55), ("new", 5)), 1)
+    assert len(set(before) & set(files())) >= len(before) - 2
+    found = {(r.account, r.session_start.minute, r.session_end.minute, r.n_txn) for r in table.read().collect()}
+    assert found == {(f"a{i}", 1, 1, 1) for i in range(20) if i != 3} | {("a3", 1, 20, 2), ("a3", 55, 55, 1), ("new", 5, 5, 1)}

@@ -70,7 +70,7 @@ def test_segments_cover_every_merchant(spark, sf001):
 
 
 def test_matcher_finds_planted_duplicates(spark, tmp_path):
-    # Made-up merchants for the test: two spellings of one business, one unrelated merchant.
+    # Made-up merchants for the test: three spellings of one business, one of them with a slip, and others apart.
     schema = ("kh_merchant string, ai_src_system int, merchant_code string, ah_checksum string, ai_current_flag int, "
               "legal_name string, trade_name string, mcc string, city string, state_code string, status string, "
               "commission_rate decimal(7,4), ad_load_ts timestamp, as_record_source string")
@@ -81,14 +81,18 @@ def test_matcher_finds_planted_duplicates(spark, tmp_path):
         ("k1", 1, "MX1", "c1", 1, "Zume Xoca S.A. de C.V.", "ZUME", "5411", "Río Pardo", "RPD", "ACTIVE", None, t0, "core"),
         ("k2", 1, "MX2", "c2", 1, "ZUME XOCÁ", None, "5411", "Río Pardo", "RPD", "ACTIVE", None, t1, "core"),
         ("k3", 1, "MX3", "c3", 1, "Badu Duxo", "BADU", "7011", "Laguna Fría", "LFR", "ACTIVE", None, t1, "core"),
+        ("k4", 1, "MX4", "c4", 1, "Zume Xocas, S.A.", None, "5411", "Río Pardo", "RPD", "ACTIVE", None, t1, "core"),
+        ("k5", 1, "MX5", "c5", 1, "Zume Xocas", None, "5411", "Laguna Fría", "LFR", "ACTIVE", None, t1, "core"),
+        ("k6", 1, "MX6", "c6", 1, "Badi", None, "7011", "Laguna Fría", "LFR", "ACTIVE", None, t1, "core"),
+        ("k7", 1, "MX7", "c7", 1, "Bado", None, "7011", "Laguna Fría", "LFR", "ACTIVE", None, t1, "core"),
     ], schema)
     same_as = spark.createDataFrame([], "kh_merchant_same_as string, ai_src_system int, kh_merchant_master string, "
                                         "kh_merchant_duplicate string, match_score double, ad_load_ts timestamp, as_record_source string")
     stage.write.parquet(str(tmp_path / "merchant_stage.parquet"))
     same_as.write.parquet(str(tmp_path / "merchant_same_as.parquet"))
     pairs = ml.merchant_duplicate_matcher(spark, str(tmp_path)).collect()
-    assert [(p.kh_merchant_master, p.kh_merchant_duplicate) for p in pairs] == [("k1", "k2")]
-    assert 0.55 <= pairs[0].match_score <= 1.0
+    assert sorted((p.kh_merchant_master, p.kh_merchant_duplicate) for p in pairs) == [("k1", "k2"), ("k1", "k4")]
+    assert all(0.55 <= p.match_score <= 1.0 for p in pairs)
 
 
 def test_plans_stay_in_the_jvm_and_prune_the_hub_scan(spark, sf001):
