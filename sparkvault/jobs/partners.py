@@ -34,21 +34,32 @@ def merchant_core(name: Column) -> Column:
     return F.regexp_replace(kept, f"({'|'.join(LEGAL_ENDINGS)})$", "")
 
 
-def _shortened(core: Column) -> Column:
-    """Hashes of a text and of all texts that lack one of its characters."""
-    without = F.transform(
-        F.sequence(F.lit(1), F.length(core)),
-        lambda i: F.xxhash64(F.concat(F.substring(core, F.lit(1), i - 1), F.substring(core, i + 1, F.length(core)))),
-    )
-    return F.array_distinct(F.concat(F.array(F.xxhash64(core)), without))
+def _without(text: Column, at: Column) -> Column:
+    """A text without its character number ``at``; the whole text at 0."""
+    return F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.length(text)))
+
+
+def _shortened(texts: DataFrame, text: str, node: str, at: str) -> DataFrame:
+    """Hashes ``part`` of each text and of all texts that lack one of its characters, the one at ``at``."""
+    parts = F.transform(F.sequence(F.lit(0), F.length(text)), lambda i: F.struct(i, F.xxhash64(_without(F.col(text), i))))
+    return texts.select(node, F.inline(parts).alias(at, "part"))
 
 
 def close_texts(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Pairs of ``left.core`` and ``right.core`` at most one edit apart: ``core``, ``other``, ``edits``."""
-    one = left.select("core").distinct().select("core", F.explode(_shortened(F.col("core"))).alias("part"))
-    two = right.select("core").distinct().select(F.col("core").alias("other"), F.explode(_shortened(F.col("core"))).alias("part"))
-    edits = F.levenshtein("core", "other", 1)
-    return one.join(two, "part").select("core", "other", edits.alias("edits")).where("edits >= 0").distinct()
+    """Pairs of ``left.core`` and ``right.core`` at most one edit apart: ``core``, ``other``, ``edits``.
+
+    Shortened texts meet as hashes, and each pair found is compared once: a
+    long text has as many shortened ones as characters, too many to carry it
+    along with each or to count its edits every time.
+    """
+    ones = left.select("core").distinct().withColumn("one", F.xxhash64("core"))
+    twos = right.select(F.col("core").alias("other")).distinct().withColumn("two", F.xxhash64("other"))
+    # A replaced character is missing at the same place in both texts, an inserted one in the longer text alone.
+    one_edit = "(i = j OR i = 0 OR j = 0) AND (one <> two OR i + j = 0)"
+    met = _shortened(ones, "core", "one", "i").join(_shortened(twos, "other", "two", "j"), "part").where(one_edit)
+    pairs = met.groupBy("one", "two").agg(F.min(F.struct("i", "j")).alias("at")).join(ones, "one").join(twos, "two")
+    equal = _without(F.col("core"), F.col("at.i")) == _without(F.col("other"), F.col("at.j"))
+    return pairs.where(equal).select("core", "other", (F.col("core") != F.col("other")).cast("int").alias("edits"))
 
 
 def partner_merchant_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

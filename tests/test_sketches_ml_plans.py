@@ -1,10 +1,13 @@
 """Error bounds of the approximate jobs, quality of the learning jobs, and plan shapes."""
 
 import os
+import time
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from sparkvault.jobs import loads, ml, sketches
+from sparkvault.jobs.partners import close_texts
 from sparkvault.functions.latest import latest_transactions
 from sparkvault.operators.insert_only import insert_only_inserts
 from sparkvault.sources.tables import read_table
@@ -95,6 +98,26 @@ def test_matcher_finds_planted_duplicates(spark, tmp_path):
     assert all(0.55 <= p.match_score <= 1.0 for p in pairs)
 
 
+def test_close_texts_are_all_pairs_at_most_one_edit_apart(spark):
+    texts = ["".join(t) for n in range(1, 5) for t in product("ab1", repeat=n)] + ["ñandú", "ñand", "nandú"]
+    frame = spark.createDataFrame([(t,) for t in texts + texts[:5]], "core string")
+    got = close_texts(frame, frame).collect()
+    every = frame.distinct().crossJoin(frame.distinct().select(F.col("core").alias("other")))
+    edits = every.select("core", "other", F.levenshtein("core", "other").alias("edits")).where("edits <= 1")
+    assert sorted(map(tuple, got)) == sorted(map(tuple, edits.collect()))
+
+
+def test_close_texts_of_very_long_names_take_no_time_to_compare(spark):
+    # Made-up names for the test, each of 4,000 characters: one as it is, one with a slip and one with two.
+    name = "".join(f"{i:04d}" for i in range(1000))
+    slip, slips = name[:1234] + "x" + name[1234:], name[:1234] + "xy" + name[1236:]
+    frame = spark.createDataFrame([(name,), (slip,), (slips,)], "core string")
+    begun = time.monotonic()
+    got = {(r.core, r.other, r.edits) for r in close_texts(frame, frame).collect()}
+    assert time.monotonic() - begun < 60
+    assert got == {(t, t, 0) for t in (name, slip, slips)} | {(name, slip, 1), (slip, name, 1)}
+
+
 def test_plans_stay_in_the_jvm_and_prune_the_hub_scan(spark, sf001):
     hub = read_table(spark, sf001, "merchant_hub")
     stage = read_table(spark, sf001, "merchant_stage").select(*hub.columns)
